@@ -119,3 +119,20 @@ def running_max_before(rows: DataFrame, value_col: str, *, group_col: str, order
     summary = summary.select(group_col, ch, F.max("_cmax").over(wc).alias("_bmax"))
     out = df.join(summary, [group_col, ch])
     return out.withColumn(out_col, F.greatest("_lmax", "_bmax")).drop(ch, "_lmax", "_bmax")
+
+
+def running_total(rows: DataFrame, value_col: str, block_cols: list[str],
+                  order_cols: list[Column], out_col: str = "total") -> DataFrame:
+    """Inclusive running sum of ``value_col`` in the order (``block_cols``, ``order_cols``).
+
+    As :func:`sequence_numbers`, blocks are a coarse, bounded prefix of the
+    order; only the one-row-per-block table is ordered globally.
+    """
+    w = Window.partitionBy(*block_cols).orderBy(*order_cols).rowsBetween(_UNB, 0)
+    local = rows.withColumn("_local", F.sum(value_col).over(w))
+    sizes = rows.groupBy(*block_cols).agg(F.sum(value_col).alias("_n"))
+    wb = Window.orderBy(*block_cols).rowsBetween(_UNB, -1)
+    sizes = sizes.select(*block_cols, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_base"))
+    out = local.join(sizes, block_cols)
+    return out.withColumn(out_col, (F.col("_base") + F.col("_local")).cast("bigint")) \
+              .drop("_local", "_base")
