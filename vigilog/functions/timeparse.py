@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
                        "jul", "aug", "sep", "oct", "nov", "dec"]
 
-_MONTH_NUMBER = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS)
-                               for x in (F.lit(m), F.lit(i + 1))])
+
+
+def _month_number(abbreviation: Column) -> Column:
+    """1-12 for an English month abbreviation (any case); null otherwise."""
+    months = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS)
+                            for x in (F.lit(m), F.lit(i + 1))])
+    return F.element_at(months, F.lower(abbreviation))
 
 LOG_TIME_PATTERN = r"^(\d{2})/([A-Za-z]{3})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
 ISO_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
@@ -31,7 +36,7 @@ def parse_log_time(text: Column) -> Column:
     ok = text.rlike(p)
     ts = F.try_make_timestamp_ntz(
         _part(text, p, 3).try_cast("int"),
-        F.element_at(_MONTH_NUMBER, F.lower(_part(text, p, 2))),
+        _month_number(_part(text, p, 2)),
         _part(text, p, 1).try_cast("int"),
         _part(text, p, 4).try_cast("int"),
         _part(text, p, 5).try_cast("int"),

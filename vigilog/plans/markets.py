@@ -72,7 +72,11 @@ def daily_market_leaders(spark: SparkSession, folder: str, k: int = 20) -> DataF
 
 
 def requested_symbol_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """For each symbol request, the quote the latest snapshot at that time would answer."""
+    """For each symbol request, the quote the latest snapshot at that time would answer.
+
+    Within the snapshot the quote with the largest market cap (nulls last)
+    wins, then the smallest ``coin_id``, then the smallest ``quote_id``.
+    """
     lines = table(spark, folder, "access_log")
     req = lines.select("line_id", F.lower(A.extract_symbol(F.col("value"))).alias("symbol"),
                        A.bracket_time(F.col("value")).alias("ts"))
@@ -82,7 +86,7 @@ def requested_symbol_quotes(spark: SparkSession, folder: str) -> DataFrame:
     located = latest_snapshot_at(req, "ts", snapshot_intervals(snaps))
     best = q.groupBy("snapshot_id", "symbol").agg(F.min(F.struct(
         F.col("market_cap").isNull().alias("no_cap"), (-F.col("market_cap")).alias("neg_cap"),
-        "coin_id", "current_price")).alias("b")) \
+        "coin_id", "quote_id", "current_price")).alias("b")) \
         .select("snapshot_id", "symbol", "b.coin_id", "b.current_price")
     out = located.join(best, ["snapshot_id", "symbol"], "left")
     return out.select("line_id", "symbol", "snapshot_id", "coin_id", "current_price",
@@ -132,8 +136,8 @@ req AS (SELECT line_id, lower(regexp_extract(value, 'GET /api/cryptos\\?symbol=(
 r AS (SELECT * FROM req WHERE symbol <> '' AND ts IS NOT NULL),
 loc AS (SELECT r.*, (SELECT snapshot_id FROM snaps s WHERE s.fetched_at <= r.ts
                      ORDER BY s.fetched_at DESC, s.snapshot_id DESC LIMIT 1) AS snapshot_id FROM r),
-best AS (SELECT snapshot_id, symbol, arg_min(coin_id, (market_cap IS NULL, -market_cap, coin_id)) AS coin_id,
-                arg_min(current_price, (market_cap IS NULL, -market_cap, coin_id)) AS current_price
+best AS (SELECT snapshot_id, symbol, arg_min(coin_id, (market_cap IS NULL, -market_cap, coin_id, quote_id)) AS coin_id,
+                arg_min(current_price, (market_cap IS NULL, -market_cap, coin_id, quote_id)) AS current_price
          FROM q GROUP BY 1, 2)
 SELECT loc.line_id, loc.symbol, loc.snapshot_id, best.coin_id, best.current_price, best.coin_id IS NOT NULL AS found
 FROM loc LEFT JOIN best ON best.snapshot_id = loc.snapshot_id AND best.symbol = loc.symbol
