@@ -137,7 +137,7 @@ r AS (SELECT * FROM req WHERE symbol <> '' AND ts IS NOT NULL),
 loc AS (SELECT r.*, (SELECT snapshot_id FROM snaps s WHERE s.fetched_at <= r.ts
                      ORDER BY s.fetched_at DESC, s.snapshot_id DESC LIMIT 1) AS snapshot_id FROM r),
 b AS (SELECT snapshot_id, symbol,
-             arg_min({'coin_id': coin_id, 'price': current_price}, (market_cap IS NULL, -market_cap, coin_id, quote_id)) AS w
+             arg_min({{'coin_id': coin_id, 'price': current_price}}, (market_cap IS NULL, -market_cap, coin_id, quote_id)) AS w
       FROM q GROUP BY 1, 2),
 best AS (SELECT snapshot_id, symbol, w.coin_id AS coin_id, w.price AS current_price FROM b)
 SELECT loc.line_id, loc.symbol, loc.snapshot_id, best.coin_id, best.current_price, best.coin_id IS NOT NULL AS found
