@@ -8,7 +8,7 @@ of all lines is scored once and the answer is joined back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigilog.functions import access as A
@@ -238,3 +238,17 @@ SELECT label, support, precision, recall,
        CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1
 FROM pr
 """
+
+
+def suspect_attack_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each attack type among distinct suspects per day of the logged time.
+
+    Watches the attack mix shift: ``day, attack_type, suspects, share`` where
+    share is the type's fraction of that day's distinct suspects.
+    """
+    sus = attack_detection(spark, folder).withColumn(
+        "day", F.to_date(A.bracket_time(F.col("decoded"))))
+    per = sus.where(F.col("day").isNotNull()).groupBy("day", "attack_type") \
+             .agg(F.count(F.lit(1)).alias("suspects"))
+    day_total = F.sum("suspects").over(Window.partitionBy("day"))
+    return per.withColumn("share", F.col("suspects") / day_total)
