@@ -6,7 +6,7 @@ with the query still percent-encoded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilog.functions.timeparse import format_log_time, parse_log_time
@@ -23,24 +23,49 @@ BRACKET_TIME_PATTERN = r" \[([^\]]*)\]"
 PARSED_FIELDS = ("ip", "ts", "method", "target", "protocol", "status")
 
 
-def parse_access_line(value: Column) -> list[Column]:
-    """ip, ts, method, target, protocol, status of a whole-line match; all null otherwise."""
+_SEP = "\u0001"
+
+
+def access_parts(value: Column) -> Column:
+    """The six groups of a whole-line match as an array, or null when the line does not match.
+
+    One regex pass: the match is rewritten into separator-joined groups and
+    split.  A line that itself contains the separator takes the slower path
+    of one extraction per group.
+    """
     p = ACCESS_LINE_PATTERN
-    ok = value.rlike(p)
+    joined = F.regexp_replace(value, p, _SEP.join(f"${i}" for i in range(1, 7)))
+    parts = F.split(joined, _SEP, -1)
+    slow = F.array(*[F.regexp_extract(value, p, i) for i in range(1, 7)])
+    return (F.when(F.instr(value, _SEP) == 0, F.when(F.size(parts) == 6, parts))
+            .when(value.rlike(p), slow))
 
-    def g(i: int) -> Column:
-        return F.when(ok, F.regexp_extract(value, p, i))
 
+def access_fields(parts: Column) -> list[Column]:
+    """ip, ts, method, target, protocol, status from :func:`access_parts` (all null if null)."""
     return [
-        g(1).alias("ip"),
-        parse_log_time(g(2)).alias("ts"),
-        g(3).alias("method"),
-        g(4).alias("target"),
-        g(5).alias("protocol"),
-        g(6).try_cast("int").alias("status"),
+        F.get(parts, 0).alias("ip"),
+        parse_log_time(F.get(parts, 1)).alias("ts"),
+        F.get(parts, 2).alias("method"),
+        F.get(parts, 3).alias("target"),
+        F.get(parts, 4).alias("protocol"),
+        F.get(parts, 5).try_cast("int").alias("status"),
     ]
 
 
+def with_access_fields(df: DataFrame, value_col: str = "value", keep: list[str] | None = None
+                       ) -> DataFrame:
+    """Project ``keep`` columns plus the six parsed fields of ``value_col``.
+
+    The parts array is computed in its own projection so the line regex runs
+    once per row; Spark does not inline an expensive expression that is used
+    several times.
+    """
+    keep = list(df.columns) if keep is None else keep
+    staged = df.select(*keep, access_parts(F.col(value_col)).alias("_parts"))
+    return staged.select(*keep, *access_fields(F.col("_parts")))
+
+
 def extract_symbol(value: Column) -> Column:
     """Alphanumeric symbol of ``GET /api/cryptos?symbol=``; empty string when absent."""
     return F.regexp_extract(value, SYMBOL_PATTERN, 1)
@@ -54,9 +79,7 @@ def extract_raw_symbol(value: Column) -> Column:
 
 def bracket_time(value: Column) -> Column:
     """The time inside the first `` [...]`` of a line, parsed; null if absent or invalid."""
-    text = F.when(value.rlike(BRACKET_TIME_PATTERN),
-                  F.regexp_extract(value, BRACKET_TIME_PATTERN, 1))
-    return parse_log_time(text)
+    return parse_log_time(F.regexp_extract(value, BRACKET_TIME_PATTERN, 1))
 
 
 def client_ip(value: Column) -> Column:

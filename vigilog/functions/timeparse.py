@@ -1,8 +1,9 @@
 """Zone-free parsing of the time formats the service writes.
 
-All stored times are local wall-clock times without a zone, so they are built
-with ``try_make_timestamp_ntz`` from their parts and never pass through the
-session time zone.  Invalid dates (31 February, hour 25) give null.
+All stored times are local wall-clock times without a zone.  Text is parsed as
+an instant with an explicit ``+0000`` offset and turned back into the same
+wall-clock time by epoch arithmetic, so the session time zone never shifts
+it.  Invalid dates (31 February, hour 25) give null.
 """
 
 from __future__ import annotations
@@ -10,47 +11,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# English month abbreviations, in calendar order, as the log format writes them.
-MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
-                       "jul", "aug", "sep", "oct", "nov", "dec"]
 
 
 
-def _month_number(abbreviation: Column) -> Column:
-    """1-12 for an English month abbreviation (any case); null otherwise."""
-    months = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS)
-                            for x in (F.lit(m), F.lit(i + 1))])
-    return F.element_at(months, F.lower(abbreviation))
-
 LOG_TIME_PATTERN = r"^(\d{2})/([A-Za-z]{3})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
 ISO_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def _wall_clock(text: Column, pattern: str) -> Column:
+    """Parse ``text`` as a UTC instant (explicit offset, so the session zone plays no part)
+    and return the same wall-clock time as ``timestamp_ntz``; null if it does not parse."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
+    return F.timestamp_add("SECOND", F.unix_seconds(instant),
+                           F.lit(_EPOCH).cast("timestamp_ntz"))
 
 
 def parse_log_time(text: Column) -> Column:
     """``dd/MMM/yyyy HH:mm:ss`` (English month, any case) to ``timestamp_ntz``; null if invalid."""
-    p = LOG_TIME_PATTERN
-    ok = text.rlike(p)
-    ts = F.try_make_timestamp_ntz(
-        _part(text, p, 3).try_cast("int"),
-        _month_number(_part(text, p, 2)),
-        _part(text, p, 1).try_cast("int"),
-        _part(text, p, 4).try_cast("int"),
-        _part(text, p, 5).try_cast("int"),
-        _part(text, p, 6).try_cast("int"),
-    )
-    return F.when(ok, ts)
+    return _wall_clock(text, "dd/MMM/yyyy HH:mm:ss")
 
 
 def parse_iso_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` to ``timestamp_ntz``; null if missing or invalid."""
-    p = ISO_TIME_PATTERN
-    ok = text.rlike(p)
-    ts = F.try_make_timestamp_ntz(*[_part(text, p, i).try_cast("int") for i in range(1, 7)])
-    return F.when(ok, ts)
+    return F.when(text.rlike(ISO_TIME_PATTERN), _wall_clock(text, "yyyy-MM-dd HH:mm:ss"))
 
 
 def format_log_time(ts: Column) -> Column:

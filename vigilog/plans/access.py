@@ -87,7 +87,7 @@ def unknown_symbol_requests(spark: SparkSession, folder: str) -> DataFrame:
 def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per distinct line: ids plus ip, ts, method, target, protocol and status."""
     lines = one_per_line(_lines(spark, folder))
-    return lines.select("line_id", "file_id", "line_no", *A.parse_access_line(F.col("value")))
+    return A.with_access_fields(lines, keep=["line_id", "file_id", "line_no"])
 
 
 def access_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +104,7 @@ def access_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def requests_by_route(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per (method, route) and how many had status 200; unparsable lines dropped."""
     lines = _lines(spark, folder)
-    fields = lines.select("line_id", *A.parse_access_line(F.col("value")))
+    fields = A.with_access_fields(lines, keep=["line_id"])
     rows = fields.where(F.col("method").isNotNull()).select(
         "line_id", "method", A.route_of(F.col("target")).alias("route"), "status")
     rows = one_per_line(rows)
@@ -121,7 +121,7 @@ def distinct_clients_daily_approx(spark: SparkSession, folder: str,
     a distinct count and no de-duplicating shuffle is needed.
     """
     lines = _lines(spark, folder)
-    fields = lines.select(*A.parse_access_line(F.col("value")))
+    fields = A.with_access_fields(lines, keep=[])
     rows = fields.where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
     return rows.groupBy(F.to_date("ts").alias("day")).agg(
         F.approx_count_distinct("ip", relative_error).alias("clients"))
