@@ -53,3 +53,15 @@ def table_folder(spark, tmp_path):
     def make(tables: dict[str, list[tuple]]) -> str:
         return write_tables(spark, str(tmp_path / "tables"), tables)
     return make
+
+
+@pytest.fixture(scope="session")
+def odd_folder(data_root) -> str:
+    """The small tables with nulls, repeated rows and repeated keys."""
+    inside = os.path.join(data_root, "odd")
+    if os.path.isdir(inside):
+        return inside
+    beside = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    if not os.path.isdir(beside):
+        pytest.skip("no odd tables next to the test data")
+    return beside

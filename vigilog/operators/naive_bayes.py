@@ -69,19 +69,23 @@ def vocabulary(corpus: DataFrame, text_col: str = "text") -> DataFrame:
 def fit(train: DataFrame, vocab: DataFrame, *, text_col: str = "text",
         label_col: str = "label") -> NaiveBayesModel:
     """Fit on training rows (repeats counting) over the given vocabulary."""
-    n_total = train.agg(F.count(F.lit(1))).scalar()
+    # Two one-row aggregates hold every per-label count; each scalar below reads
+    # one column of them, and the identical aggregate is computed once.
+    row_stats = train.agg(F.count(F.lit(1)).alias("n"), *[
+        F.count(F.when(F.col(label_col) == c, 1)).alias(f"n_{c}") for c in LABELS])
+    occurrences = train.select(F.col(label_col).alias("label"),
+                               F.explode(tokens(F.col(text_col))).alias("token"))
+    token_stats = occurrences.agg(*[
+        F.count(F.when(F.col("label") == c, 1)).alias(f"t_{c}") for c in LABELS])
+    n_total = row_stats.select("n").scalar()
     v_size = vocab.agg(F.count(F.lit(1))).scalar()
     priors = (train.groupBy(F.col(label_col).alias("label"))
               .agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("label").isin(LABELS))
               .withColumn("log_prior", F.log(F.col("n") / n_total)))
-    occurrences = train.select(F.col(label_col).alias("label"),
-                               F.explode(tokens(F.col(text_col))).alias("token"))
     counts = occurrences.groupBy("token").pivot("label", LABELS).agg(F.count(F.lit(1)))
-    totals = {c: occurrences.where(F.col("label") == c).agg(F.count(F.lit(1))).scalar()
-              for c in LABELS}
-    present = {c: priors.where(F.col("label") == c).agg(F.count(F.lit(1))).scalar() > 0
-               for c in LABELS}
+    totals = {c: token_stats.select(f"t_{c}").scalar() for c in LABELS}
+    present = {c: row_stats.select(f"n_{c}").scalar() > 0 for c in LABELS}
     weights = vocab.join(counts, "token", "left").select(
         "token",
         *[F.when(present[c], F.log((F.coalesce(F.col(c), F.lit(0)) + 1)
