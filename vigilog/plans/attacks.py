@@ -114,23 +114,36 @@ def attack_holdout_report(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("f1", f1)
 
 
-def access_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct access lines with their decoded text and payload (null payloads dropped)."""
-    lines = one_per_line(table(spark, folder, "access_log"))
-    decoded = lines.select("line_id", "value", A.percent_decode(F.col("value")).alias("decoded"))
-    with_payload = decoded.withColumn("payload", A.extract_payload(F.col("decoded")))
-    return with_payload.where(F.col("payload").isNotNull())
+def access_payloads(spark: SparkSession, folder: str, with_client: bool = False) -> DataFrame:
+    """Distinct access lines with their decoded text and payload (null when there is none).
+
+    Copies are dropped on the raw ``(line_id, value)`` first (a hash
+    aggregate), then each line is decoded once.  Lines without a payload are
+    dropped by the inner join in :func:`classify_lines`; filtering them here
+    would be pushed below the projection and decode every line twice.
+    ``with_client`` adds the client ``ip`` and the ``day`` of the logged time.
+    """
+    lines = one_per_line(table(spark, folder, "access_log").select("line_id", "value"))
+    cols = [F.col("line_id"), A.percent_decode(F.col("value")).alias("decoded")]
+    if with_client:
+        cols += [A.client_ip(F.col("value")).alias("ip"),
+                 F.to_date(A.bracket_time(F.col("value"))).alias("day")]
+    return lines.select(*cols).withColumn("payload", A.extract_payload(F.col("decoded")))
 
 
 def classify_lines(lines: DataFrame, model: nb.NaiveBayesModel) -> DataFrame:
-    """Add ``attack_type`` to rows with a ``payload`` column, scoring each distinct payload once."""
+    """Add ``attack_type`` to rows with a ``payload``, scoring each distinct payload once.
+
+    Rows whose payload is null are dropped by the inner join.
+    """
     distinct = lines.select("payload").distinct()
     scored = nb.score_texts(distinct, model, key_col="payload", text_col="payload")
     return lines.join(scored.select("payload", F.col("predicted").alias("attack_type")), "payload")
 
 
-def classified_access(spark: SparkSession, folder: str) -> DataFrame:
-    return classify_lines(access_payloads(spark, folder), fit_attack_model(spark, folder))
+def classified_access(spark: SparkSession, folder: str, with_client: bool = False) -> DataFrame:
+    return classify_lines(access_payloads(spark, folder, with_client),
+                          fit_attack_model(spark, folder))
 
 
 def classify_access_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,9 +171,8 @@ def new_suspects(spark: SparkSession, folder: str) -> DataFrame:
 
 def attacks_by_client_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Suspect lines per client address, day of the logged time and attack type."""
-    rows = classified_access(spark, folder).select(
-        "line_id", "attack_type", A.client_ip(F.col("value")).alias("ip"),
-        F.to_date(A.bracket_time(F.col("value"))).alias("day"))
+    rows = classified_access(spark, folder, with_client=True) \
+        .select("line_id", "attack_type", "ip", "day")
     rows = rows.where(F.col("day").isNotNull() & (F.col("attack_type") != nb.NORMAL))
     return rows.groupBy("day", "ip", "attack_type").agg(F.count(F.lit(1)).alias("requests"))
 

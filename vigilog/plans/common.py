@@ -13,13 +13,20 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def one_per_line(rows: DataFrame) -> DataFrame:
-    """One row per ``line_id``: redelivered copies of a line are exact copies."""
-    return rows.dropDuplicates(["line_id"])
+    """One row per ``line_id``.
+
+    Redelivered copies of a line are exact copies, so any projection of them
+    made of deterministic expressions is identical too, and a plain
+    ``distinct`` drops them: a hash aggregate on the (small) projected
+    columns, where ``dropDuplicates`` on the id alone would sort to pick a
+    first value of every other column.
+    """
+    return rows.distinct()
 
 
 def quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Market quotes with redelivered copies (same ``quote_id``) dropped."""
-    return table(spark, folder, "market_quotes").dropDuplicates(["quote_id"])
+    """Market quotes with redelivered copies (same ``quote_id``, identical rows) dropped."""
+    return table(spark, folder, "market_quotes").distinct()
 
 
 def landed(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
