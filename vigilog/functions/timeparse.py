@@ -39,19 +39,43 @@ def parse_iso_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIME_PATTERN), _wall_clock(text, "yyyy-MM-dd HH:mm:ss"))
 
 
+# English month abbreviations in calendar order, as the access log writes them.
+MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
+                       "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+# Spark's date_format and timestamp_diff read a timestamp_ntz through the
+# session time zone, which shifts wall-clock times inside a daylight-saving
+# gap.  The helpers below use only date and clock fields, which never shift.
+
+
 def format_log_time(ts: Column) -> Column:
-    """Render a timestamp as ``dd/MMM/yyyy HH:mm:ss`` (seconds truncated)."""
-    return F.date_format(ts, "dd/MMM/yyyy HH:mm:ss")
+    """Render a zoneless timestamp as ``dd/MMM/yyyy HH:mm:ss`` (seconds truncated)."""
+    months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
+    return F.concat(F.lpad(F.dayofmonth(ts).cast("string"), 2, "0"), F.lit("/"),
+                    F.element_at(months, F.month(ts)), F.lit("/"),
+                    F.lpad(F.year(ts).cast("string"), 4, "0"), F.lit(" "),
+                    F.substring(ts.cast("string"), 12, 8))
 
 
 def format_iso_time(ts: Column) -> Column:
-    """Render a timestamp as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    """Render a zoneless timestamp as ``yyyy-MM-dd HH:mm:ss``."""
+    return F.substring(ts.cast("string"), 1, 19)
+
+
+def _epoch_minute_seconds(ts: Column) -> Column:
+    days = F.unix_date(F.to_date(ts)).cast("bigint")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
 
 
 def epoch_seconds(ts: Column) -> Column:
-    """Seconds since 1970-01-01 00:00:00 of a zoneless timestamp."""
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    """Whole seconds since 1970-01-01 00:00:00 of a zoneless timestamp."""
+    return _epoch_minute_seconds(ts) + F.second(ts)
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zoneless timestamp."""
+    frac = (F.extract(F.lit("SECOND"), ts) * 1000000).cast("bigint")
+    return _epoch_minute_seconds(ts) * 1000000 + frac
 
 
 def clock_seconds(text: Column, with_seconds: bool) -> Column:
@@ -70,3 +94,10 @@ def clock_seconds(text: Column, with_seconds: bool) -> Column:
         secs = (F.regexp_extract(t, p, 1).cast("int") * 3600
                 + F.regexp_extract(t, p, 2).cast("int") * 60)
     return F.when(t.rlike(p), secs)
+
+
+def hour_floor(ts: Column) -> Column:
+    """The zoneless timestamp truncated to its hour."""
+    secs = epoch_seconds(ts)
+    return F.timestamp_add("SECOND", secs - F.pmod(secs, F.lit(3600)),
+                           F.lit(_EPOCH).cast("timestamp_ntz"))

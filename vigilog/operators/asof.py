@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigilog.functions.timeparse import hour_floor
+
 
 def snapshot_intervals(snapshots: DataFrame) -> DataFrame:
     """``snapshot_id, fetched_at, valid_until`` (null: still valid) from distinct snapshots."""
@@ -28,14 +30,14 @@ def snapshot_intervals(snapshots: DataFrame) -> DataFrame:
 
 def latest_snapshot_at(events: DataFrame, ts_col: str, intervals: DataFrame) -> DataFrame:
     """Add ``snapshot_id`` of the latest snapshot with ``fetched_at <= ts`` (null if none)."""
-    last_hour = events.agg(F.max(F.date_trunc("hour", ts_col))).scalar()
-    first = F.date_trunc("hour", "fetched_at")
+    last_hour = events.agg(F.max(hour_floor(F.col(ts_col)))).scalar()
+    first = hour_floor(F.col("fetched_at"))
     until = F.coalesce(F.col("valid_until"), F.greatest(last_hour, F.col("fetched_at")))
-    last = F.date_trunc("hour", until)
+    last = hour_floor(until)
     hours = intervals.withColumn(
         "_hour", F.explode(F.sequence(first, F.greatest(first, last),
                                       F.expr("INTERVAL 1 HOUR"))))
-    ev = events.withColumn("_hour", F.date_trunc("hour", ts_col))
+    ev = events.withColumn("_hour", hour_floor(F.col(ts_col)))
     cond = ((ev["_hour"] == hours["_hour"]) & (hours["fetched_at"] <= ev[ts_col])
             & (hours["valid_until"].isNull() | (ev[ts_col] < hours["valid_until"])))
     joined = ev.join(hours.select("_hour", "fetched_at", "valid_until", "snapshot_id"),

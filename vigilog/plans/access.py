@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilog.functions import access as A
+from vigilog.functions.timeparse import epoch_seconds, hour_floor
 from vigilog.operators.sequence import chunk_column, running_max_before, sequence_numbers
 from vigilog.operators.topk import top_k
 from vigilog.plans.common import landed, one_per_line, table
@@ -67,7 +68,7 @@ def symbol_requests_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per symbol per hour of the time the line carries (late lines in their own hour)."""
     lines = _lines(spark, folder)
     rows = lines.select("line_id", A.extract_symbol(F.col("value")).alias("symbol"),
-                        F.date_trunc("hour", A.bracket_time(F.col("value"))).alias("hour"))
+                        hour_floor(A.bracket_time(F.col("value"))).alias("hour"))
     rows = one_per_line(rows.where((F.col("symbol") != "") & F.col("hour").isNotNull()))
     return rows.groupBy("hour", "symbol").agg(F.count(F.lit(1)).alias("requests"))
 
@@ -152,7 +153,7 @@ def access_log_late_lines(spark: SparkSession, folder: str) -> DataFrame:
     rows = running_max_before(rows, "ts", group_col="file_id", order_col="line_no")
     late = rows.where(F.col("ts") < F.col("prev_max"))
     return late.select("line_id", "file_id", "line_no", "ts",
-                       F.timestamp_diff("SECOND", F.col("ts"), F.col("prev_max"))
+                       (epoch_seconds(F.col("prev_max")) - epoch_seconds(F.col("ts")))
                        .cast("bigint").alias("lateness_seconds"))
 
 

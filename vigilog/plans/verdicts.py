@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilog.functions.timeparse import hour_floor
+
 from vigilog.operators.sequence import sequence_numbers
 from vigilog.operators.topk import top_k
 from vigilog.plans.common import table
@@ -27,7 +29,7 @@ def verdict_history(spark: SparkSession, folder: str) -> DataFrame:
     """Valid verdicts (``high``/``low`` after trimming and lower-casing) in arrival order."""
     posts = table(spark, folder, "verdict_posts").withColumn("level", _level(F.col("prediction")))
     valid = posts.where(F.col("level").isin(LEVELS)) \
-                 .withColumn("_hour", F.date_trunc("hour", "received_at"))
+                 .withColumn("_hour", hour_floor(F.col("received_at")))
     seq = sequence_numbers(valid, ["_hour"], [F.col("received_at"), F.col("post_id")])
     return seq.select("seq", "post_id", "received_at", "level")
 
