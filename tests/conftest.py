@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import glob
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -17,8 +16,6 @@ from vigilog.sources.tables import SCHEMAS
 def spark():
     session = build_session(app_name="vigilog-tests", master="local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vigilog-test-"))
     yield session
     session.stop()
 

@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+#: Work folders of local sessions that name none, by application.
+_local_roots: dict[str, str] = {}
+
 
 def build_session(app_name: str = "vigilog", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -49,8 +52,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
-    session runs in local mode, a fresh folder is created and recorded in the
-    session (and as the RDD checkpoint folder); a cluster session without the
+    session runs in local mode, a fresh folder is created once for the application
+    (and set as the RDD checkpoint folder); a cluster session without the
     setting is an error, because a machine-local folder is not shared.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
@@ -61,8 +64,9 @@ def work_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder before running jobs that write tables")
-        root = tempfile.mkdtemp(prefix="vigilog-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        root = _local_roots.get(spark.sparkContext.applicationId)
+        if not root:
+            root = _local_roots[spark.sparkContext.applicationId] = tempfile.mkdtemp(prefix="vigilog-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
