@@ -104,13 +104,14 @@ def repeated_windows(groups: np.ndarray, stretches: list[bytes], before: np.ndar
 
 
 def without_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH, key: str = "doc_id",
-                    text: str = "text") -> DataFrame:
+                    text: str = "text", whole_characters: bool = False) -> DataFrame:
     """What is left of each text without its repeated passages.
 
     Returns ``key``, ``n_bytes``, ``spans`` (the removed runs as ascending start and end bytes) and
     ``kept`` (the other bytes).  Both places of a repeated passage lose it, also within one text.  A
     null or empty text, or one shorter than ``length``, keeps all; of equal texts each one is removed
-    if it has ``length`` bytes; rows with equal or null keys count as texts of their own.
+    if it has ``length`` bytes; rows with equal or null keys count as texts of their own.  With
+    ``whole_characters``, a character that a removed run would split goes with it.
     """
     rows = texts.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("row", F.xxhash64("key", "text"))
@@ -198,6 +199,10 @@ def without_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH,
                     runs, left, end = [], [], 0
                     for x in sorted(found.as_py() or [], key=lambda x: x["start"]):
                         start, stop = x["start"], min(x["end"], len(raw))
+                        while whole_characters and start and raw[start] & 0xC0 == 0x80:
+                            start -= 1
+                        while whole_characters and stop < len(raw) and raw[stop] & 0xC0 == 0x80:
+                            stop += 1
                         if runs and start <= end:
                             runs[-1]["end"] = end = max(end, stop)
                         else:
@@ -218,6 +223,15 @@ def without_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH,
         .withColumnRenamed("key", key)
 
 
+def deduplicated(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """``texts`` (with ``text`` and ``n_chars``) without repeated passages, and without texts that end empty."""
+    others = [x for x in texts.columns if x not in ("text", "n_chars")]
+    found = without_repeats(spark, texts.select(F.struct(*others).alias("others"), "text"), key="others",
+                            whole_characters=True)
+    found = found.where(F.octet_length("kept") > 0).withColumn("text", F.col("kept").cast("string"))
+    return found.select("others.*", "text", F.char_length("text").cast("long").alias("n_chars")).select(*texts.columns)
+
+
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when every 400 bytes that occur elsewhere are removed."""
     found = without_repeats(spark, read_table(spark, folder, "documents"))
