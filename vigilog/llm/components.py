@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilog.session import work_root
+from vigilog.llm.tables import stored
 
 
-def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) for every node of ``edges`` (``a``, ``b``).
 
     Each round links all neighbours of a node to the smallest of them; paths shorten by half or
-    more, so the rounds grow with the logarithm of the longest path.  Every round is checkpointed in
+    more, so the rounds grow with the logarithm of the longest path.  Every round is written to
     the shared work folder.  Edges of a node to itself do no harm; without edges there are no rows.
     """
-    work_root(spark)  # names the checkpoint folder
-    least = F.least("a", "b")
-    edges = edges.select(F.greatest("a", "b").alias("a"), least.alias("b")).where("a != b").distinct().checkpoint()
+    edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .where("a != b").distinct(), "edges")
     before = None
     while True:
         # Large star: a node links its larger neighbours to the smallest of its neighbourhood.
@@ -28,8 +27,8 @@ def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         large = large.distinct()
         roots = large.groupBy("a").agg(F.min("b").alias("root"))
         small = large.join(roots, "a")
-        edges = small.select(F.col("b").alias("a"), F.col("root").alias("b")).where("a != b").union(
-            roots.select("a", F.col("root").alias("b"))).distinct().checkpoint()
+        edges = stored(small.select(F.col("b").alias("a"), F.col("root").alias("b")).where("a != b").union(
+            roots.select("a", F.col("root").alias("b"))).distinct(), "edges")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

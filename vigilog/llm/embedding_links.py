@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilog.llm.components import components
-from vigilog.llm.tables import read_table
+from vigilog.llm.tables import read_table, stored
 
 COSINE = 0.9
 PASSES = 32
@@ -117,7 +117,7 @@ def _count_links(tile: pd.DataFrame, cosine: float) -> pd.DataFrame:
     return pd.DataFrame({"id": tile["id"], "links": links})
 
 
-def linked(spark: SparkSession, vectors: DataFrame, cosine: float = COSINE, passes: int = PASSES,
+def linked(vectors: DataFrame, cosine: float = COSINE, passes: int = PASSES,
            neighbours: int = NEIGHBOURS, key: str = "vec_id", embedding: str = "embedding") -> DataFrame:
     """Each vector's number of links and component, one row for each row of ``vectors``.
 
@@ -126,10 +126,10 @@ def linked(spark: SparkSession, vectors: DataFrame, cosine: float = COSINE, pass
     hold nulls or non-finite numbers link with nothing, nor do rows with a null id (their component is
     null) or vectors of different dimensions.  Repeated rows count as one vector.
     """
-    copies = usable(vectors, key, embedding).checkpoint()
-    classes = copies.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
-    pairs = close_pairs(classes, cosine, passes, neighbours).checkpoint()
-    joined = components(spark, pairs).checkpoint()
+    copies = stored(usable(vectors, key, embedding), "vectors")
+    classes = stored(copies.groupBy("vector").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies")), "vector-classes")
+    joined = components(close_pairs(classes, cosine, passes, neighbours))
 
     # Count the links inside each component, in tiles of two blocks of its vectors.
     members = classes.join(joined.withColumnRenamed("node", "id"), "id")
@@ -156,4 +156,4 @@ def linked(spark: SparkSession, vectors: DataFrame, cosine: float = COSINE, pass
 
 def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links of at least cosine 0.9 among all embeddings."""
-    return linked(spark, read_table(spark, folder, "embeddings"))
+    return linked(read_table(spark, folder, "embeddings"))

@@ -29,7 +29,7 @@ from vigilog.session import fresh_dir
 LENGTH = 400
 ANCHOR = 24
 #: Stretches that are ordered together; those of one anchor stay together.
-TOGETHER = 10_000
+TOGETHER = 4_000
 
 
 def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
@@ -74,10 +74,10 @@ def repeated_windows(groups: np.ndarray, stretches: list[bytes], before: np.ndar
     """
     count, left = len(stretches), length - ANCHOR
     columns = np.zeros((left + length, count), np.int16)  # 0: before or after the text
-    sizes = np.fromiter(map(len, stretches), np.int64, count)
-    rows = np.repeat(np.arange(count), sizes)
-    columns[arrays.ragged(left - before, sizes), rows] = \
-        np.frombuffer(b"".join(stretches), np.uint8).astype(np.int16) + 1
+    for row, (stretch, ahead) in enumerate(zip(stretches, before.tolist())):
+        begin = left - ahead
+        columns[begin:begin + len(stretch), row] = np.frombuffer(stretch, np.uint8)
+        columns[begin:begin + len(stretch), row] += 1
     numbers = np.cumsum(np.diff(groups, prepend=groups[:1]) != 0) * 257
     order, shared = np.arange(count), np.zeros(count, np.int32)
     low, high = np.zeros(count, np.int64), np.zeros(count, np.int64)

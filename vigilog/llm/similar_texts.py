@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vigilog.llm import arrays
 from vigilog.llm.components import components
-from vigilog.llm.tables import read_table
+from vigilog.llm.tables import read_table, stored
 
 WORDS = 5
 #: Least similarity in percent.
@@ -34,6 +34,8 @@ COUNTERS_BITS = 18
 LEADERS = 32
 #: Bytes of text whose shingles meet in one slice.
 SLICE_BYTES = 4 << 20
+#: Most text numbers (8 bytes each) that are broadcast; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 _WEIGHTS = arrays.mix(np.arange(101, 101 + WORDS, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -144,9 +146,9 @@ def first_links(texts: DataFrame, shared, percent: int) -> DataFrame:
             yield batch.append_column("rarest", pa.array(first, pa.int64()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, leaders = None, []
+        current, last, leaders = None, None, []
         for batch in batches:
-            found, last = [], None
+            found = []
             for content, key, hashes in zip(batch.column("content").to_pylist(), batch.column("rarest").to_pylist(),
                                             shingle_sets(batch.column("text"))):
                 if key != current:
@@ -170,7 +172,7 @@ def first_links(texts: DataFrame, shared, percent: int) -> DataFrame:
 
 
 def shared_shingles(texts: DataFrame, shared, percent: int, slices: int) -> DataFrame:
-    """``shingle`` and ``content`` wherever one of a text's rarest shingles is also one of another's."""
+    """``tile`` and ``content``: texts that have one of their rarest shingles in common."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, contents = [], []
@@ -199,8 +201,17 @@ def shared_shingles(texts: DataFrame, shared, percent: int, slices: int) -> Data
             shingles, contents = shingles[fresh], contents[fresh]
             same = np.diff(shingles, prepend=~shingles[:1]) == 0
             several = same | np.append(same[1:], False)
+            shingles, contents = shingles[several], contents[several]
+            # Shingles shared by the same texts make one tile, named by a hash of these.
+            first = np.flatnonzero(np.diff(shingles, prepend=~shingles[:1]))
+            if not len(first):
+                return _batch(["tile", "content"], [pa.int64(), pa.int64()], [])
+            tiles = arrays.mix(np.add.reduceat(arrays.mix(contents.view(np.uint64)), first))
+            _, once = np.unique(tiles, return_index=True)
+            sizes = np.diff(first, append=len(contents))
             return pa.RecordBatch.from_arrays(
-                [pa.array(shingles[several]), pa.array(contents[several])], ["shingle", "content"])
+                [pa.array(np.repeat(tiles[once], sizes[once]).view(np.int64)),
+                 pa.array(contents[arrays.ragged(first[once], sizes[once])])], ["tile", "content"])
 
         current, waiting = None, []
         for batch in batches:
@@ -214,7 +225,7 @@ def shared_shingles(texts: DataFrame, shared, percent: int, slices: int) -> Data
             yield pairs()
 
     return texts.mapInArrow(deal, "slice long, shingles binary, contents binary").repartition(
-        "slice").sortWithinPartitions("slice").mapInArrow(meet, "shingle long, content long")
+        "slice").sortWithinPartitions("slice").mapInArrow(meet, "tile long, content long")
 
 
 def compare_tile(contents: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes],
@@ -254,10 +265,10 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
             return _batch(["a", "b"], [pa.int64(), pa.int64()], found)
 
         for batch in batches:
-            shingles = batch.column("shingle").to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(shingles)) + 1).tolist(), len(shingles)]
+            tiles = batch.column("tile").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(tiles)) + 1).tolist(), len(tiles)]
             for begin, end in zip(cuts[:-1], cuts[1:]):
-                if waiting and end > begin and waiting[-1].column("shingle")[0].as_py() != shingles[begin]:
+                if waiting and end > begin and waiting[-1].column("tile")[0].as_py() != tiles[begin]:
                     yield pairs()
                     waiting = []
                 if end > begin:
@@ -265,7 +276,7 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
         if waiting:
             yield pairs()
 
-    return members.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(
+    return members.repartition("tile").sortWithinPartitions("tile").mapInArrow(
         compare, "a long, b long").distinct()
 
 
@@ -283,9 +294,11 @@ def verified(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                 similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
                 for x, y in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist())], pa.bool_()))
 
-    needed = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
-    found = texts.join(needed, "content").dropDuplicates(["content"]).mapInArrow(
-        sets, "content long, shingles binary").checkpoint()
+    needed = stored(pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct(), "needed")
+    if needed.count() <= BROADCAST_ROWS:
+        needed = F.broadcast(needed)
+    found = stored(texts.join(needed, "content").dropDuplicates(["content"]).mapInArrow(
+        sets, "content long, shingles binary"), "shingle-sets")
     return pairs.join(found.select(F.col("content").alias("a"), F.col("shingles").alias("one")), "a").join(
         found.select(F.col("content").alias("b"), F.col("shingles").alias("other")), "b").mapInArrow(
         check, "a long, b long")
@@ -304,26 +317,27 @@ def similar_texts(spark: SparkSession, texts: DataFrame, percent: int = PERCENT,
         .withColumn("content", F.xxhash64("text"))
     contents = rows.select("content", "text")
     shared = spark.sparkContext.broadcast(ranks(count_shingles(contents)))
-    found = first_links(contents, shared, percent).distinct().checkpoint()
+    found = stored(first_links(contents, shared, percent), "first-links")
     links = found.where("leader is not null").select(F.col("content").alias("a"), F.col("leader").alias("b"))
-    joined = components(spark, links)
+    joined = components(links)
 
     grouped = found.select("content", "n", "bitmap").join(joined.withColumnRenamed("node", "content"), "content",
                                                           "left").withColumn("component", F.coalesce("component", "content"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    members = shared_shingles(contents, shared, percent, max(16, size // SLICE_BYTES)).join(
-        grouped.select("content", "component"), "content").checkpoint()
-    open_tiles = members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select("shingle")
-    open_members = members.join(open_tiles, "shingle").join(grouped.select("content", "n", "bitmap"), "content")
-    pairs = _tiles(open_members, percent).checkpoint()
+    members = stored(shared_shingles(contents, shared, percent, max(16, size // SLICE_BYTES)).distinct().join(
+        grouped.select("content", "component"), "content"), "tiles")
+    open_tiles = members.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low < high").select("tile")
+    open_members = members.join(open_tiles, "tile").join(grouped.select("content", "n", "bitmap"), "content")
+    pairs = stored(_tiles(open_members, percent), "candidates")
     if not pairs.isEmpty():
-        joined = components(spark, links.union(verified(contents, pairs, percent)))
+        joined = components(links.union(verified(contents, pairs, percent)))
 
     # From texts to keys: the smallest key of each component.
     placed = rows.select("key", "content").join(
         found.select("content", "n").join(joined.withColumnRenamed("node", "content"), "content", "left").select(
-            "content", "n", F.coalesce("component", "content").alias("component")), "content").checkpoint()
+            "content", "n", F.coalesce("component", "content").alias("component")), "content")
+    placed = stored(placed, "placed")
     least = placed.where("n > 0").groupBy("component").agg(F.min("key").alias("least"))
     return placed.join(least, "component", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"),
