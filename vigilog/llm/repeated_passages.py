@@ -161,30 +161,45 @@ def without_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH,
                         ["row", "place", "anchor", "before", "stretch"])
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def spans(table: pa.Table) -> pa.RecordBatch:
-            low, high = repeated_windows(table["anchor"].to_numpy(), table["stretch"].to_pylist(),
-                                         table["before"].to_numpy().astype(np.int64), length)
-            some, place = high > low, table["place"].to_numpy()
+        # Equal stretches come one after another; each is kept once, with all its places.
+        distinct: list[tuple[int, int, bytes]] = []
+        which: list[np.ndarray] = []
+        where: list[pa.RecordBatch] = []
+
+        def spans() -> pa.RecordBatch:
+            anchor, before, stretches = zip(*distinct)
+            before = np.array(before, np.int64)
+            low, high = repeated_windows(np.array(anchor), list(stretches), before, length)
+            number = np.concatenate(which)
+            sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
+            whole = (np.bincount(number) > 1) & (sizes >= length)
+            low, high = np.where(whole, -before, low)[number], np.where(whole, sizes - before, high)[number]
+            places = pa.Table.from_batches(where)
+            some, place = high > low, places["place"].to_numpy()
             return pa.RecordBatch.from_arrays(
-                [pa.array(table["row"].to_numpy()[some]), pa.array((place + low)[some].astype(np.int32)),
+                [pa.array(places["row"].to_numpy()[some]), pa.array((place + low)[some].astype(np.int32)),
                  pa.array((place + high)[some].astype(np.int32))], ["row", "start", "end"])
 
-        waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            values = batch.column("anchor").to_numpy()
-            begin = 0
-            for change in (np.flatnonzero(np.diff(values)) + 1).tolist():
-                if sum(x.num_rows for x in waiting) + change - begin >= TOGETHER:
-                    yield spans(pa.Table.from_batches([*waiting, batch.slice(begin, change - begin)]))
-                    waiting, begin = [], change
-            waiting.append(batch.slice(begin))
-        if waiting:
-            yield spans(pa.Table.from_batches(waiting))
+            numbers, begin = [], 0
+            for k, found in enumerate(zip(*(batch.column(x).to_pylist() for x in ("anchor", "before", "stretch")))):
+                if not distinct or found != distinct[-1]:
+                    if len(distinct) >= TOGETHER and found[0] != distinct[-1][0]:
+                        which.append(np.array(numbers, np.int64))
+                        where.append(batch.select(["row", "place"]).slice(begin, k - begin))
+                        yield spans()
+                        distinct, which, where, numbers, begin = [], [], [], [], k
+                    distinct.append(found)
+                numbers.append(len(distinct) - 1)
+            which.append(np.array(numbers, np.int64))
+            where.append(batch.select(["row", "place"]).slice(begin))
+        if distinct:
+            yield spans()
 
     dealt = rows.repartition("row")  # one shuffle of the texts serves both joins
     stretches = dealt.join(places, "row").mapInArrow(
         cut, "row long, place int, anchor long, before int, stretch binary")
-    ordered = stretches.repartition("anchor").sortWithinPartitions("anchor")
+    ordered = stretches.repartition("anchor").sortWithinPartitions("anchor", "before", "stretch")
     removed = ordered.mapInArrow(order, "row long, start int, end int").union(
         whole.select("row", F.lit(0).alias("start"), F.lit((1 << 31) - 1).alias("end")))
     removed = removed.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))

@@ -229,8 +229,11 @@ def shared_shingles(texts: DataFrame, shared, percent: int, slices: int) -> Data
 
 
 def compare_tile(contents: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes],
-                 percent: int) -> list[tuple[int, int]]:
-    """Pairs of different groups in a tile whose bitmaps allow the needed overlap."""
+                 percent: int, all_pairs: bool) -> list[tuple[int, int]]:
+    """Pairs of different groups in a tile whose bitmaps allow the needed overlap.
+
+    Without ``all_pairs``, only each text's first such partner in order of size.
+    """
     order = np.argsort(sizes, kind="stable")
     contents, groups, sizes = contents[order], groups[order], sizes[order]
     maps = [np.frombuffer(bitmaps[k], np.uint64) for k in order]
@@ -254,14 +257,14 @@ def compare_tile(contents: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bi
     return list({(min(x), max(x)) for x in found})
 
 
-def _tiles(members: DataFrame, percent: int) -> DataFrame:
+def _tiles(members: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
 
         def pairs() -> pa.RecordBatch:
             tile = pa.Table.from_batches(waiting)
             found = compare_tile(*(tile[x].to_numpy() for x in ("content", "component", "n")),
-                                 tile["bitmap"].to_pylist(), percent)
+                                 tile["bitmap"].to_pylist(), percent, all_pairs)
             return _batch(["a", "b"], [pa.int64(), pa.int64()], found)
 
         for batch in batches:
@@ -321,17 +324,22 @@ def similar_texts(spark: SparkSession, texts: DataFrame, percent: int = PERCENT,
     links = found.where("leader is not null").select(F.col("content").alias("a"), F.col("leader").alias("b"))
     joined = components(links)
 
-    grouped = found.select("content", "n", "bitmap").join(joined.withColumnRenamed("node", "content"), "content",
-                                                          "left").withColumn("component", F.coalesce("component", "content"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    members = stored(shared_shingles(contents, shared, percent, max(16, size // SLICE_BYTES)).distinct().join(
-        grouped.select("content", "component"), "content"), "tiles")
-    open_tiles = members.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select("tile")
-    open_members = members.join(open_tiles, "tile").join(grouped.select("content", "n", "bitmap"), "content")
-    pairs = stored(_tiles(open_members, percent), "candidates")
-    if not pairs.isEmpty():
-        joined = components(links.union(verified(contents, pairs, percent)))
+    members = stored(shared_shingles(contents, shared, percent, max(16, size // SLICE_BYTES)).distinct(), "tiles")
+
+    # First one partner for each text, which joins groups of copies; then all that is still apart.
+    for all_pairs in (False, True):
+        grouped = found.select("content", "n", "bitmap").join(
+            joined.withColumnRenamed("node", "content"), "content", "left").withColumn(
+            "component", F.coalesce("component", "content"))
+        placed = members.join(grouped.select("content", "component"), "content")
+        apart = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+            .where("low < high").select("tile")
+        pairs = stored(_tiles(members.join(apart, "tile").join(grouped, "content"), percent, all_pairs), "candidates")
+        if pairs.isEmpty():
+            break
+        links = stored(links.union(verified(contents, pairs, percent)), "links")
+        joined = components(links)
 
     # From texts to keys: the smallest key of each component.
     placed = rows.select("key", "content").join(
