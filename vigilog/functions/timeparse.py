@@ -85,12 +85,12 @@ def clock_seconds(text: Column, with_seconds: bool) -> Column:
     """
     t = F.trim(text)
     if with_seconds:
-        p = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+        p = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
         secs = (F.regexp_extract(t, p, 1).cast("int") * 3600
                 + F.regexp_extract(t, p, 2).cast("int") * 60
                 + F.regexp_extract(t, p, 3).cast("int"))
     else:
-        p = r"^([01][0-9]|2[0-3]):([0-5][0-9])$"
+        p = r"^([01][0-9]|2[0-3]):([0-5][0-9])\z"
         secs = (F.regexp_extract(t, p, 1).cast("int") * 3600
                 + F.regexp_extract(t, p, 2).cast("int") * 60)
     return F.when(t.rlike(p), secs)

@@ -7,7 +7,7 @@ the (possibly several KB) raw line unless the answer needs it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigilog.functions import access as A
@@ -147,9 +147,9 @@ def access_log_late_lines(spark: SparkSession, folder: str) -> DataFrame:
     ``lateness_seconds`` is how far the line's time lies behind the greatest
     time of the file's earlier lines; its distribution sizes stream watermarks.
     """
-    lines = one_per_line(_lines(spark, folder))
-    rows = lines.select("line_id", "file_id", "line_no",
-                        A.bracket_time(F.col("value")).alias("ts")).where(F.col("ts").isNotNull())
+    lines = _lines(spark, folder).select("line_id", "file_id", "line_no",
+                                         A.bracket_time(F.col("value")).alias("ts"))
+    rows = one_per_line(lines).where(F.col("ts").isNotNull())
     rows = running_max_before(rows, "ts", group_col="file_id", order_col="line_no")
     late = rows.where(F.col("ts") < F.col("prev_max"))
     return late.select("line_id", "file_id", "line_no", "ts",
@@ -157,6 +157,31 @@ def access_log_late_lines(spark: SparkSession, folder: str) -> DataFrame:
                        .cast("bigint").alias("lateness_seconds"))
 
 
+def stream_watermark_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each watermark delay would drop: late lines later than it, and their share.
+
+    One row for 0 and for each distinct lateness; the running sum goes over these few rows.
+    """
+    late = access_log_late_lines(spark, folder).groupBy(F.col("lateness_seconds").alias("delay_seconds")).agg(
+        F.count("*").alias("lines"))
+    zero = late.select(F.lit(0).cast("bigint").alias("delay_seconds"), F.lit(0).cast("bigint").alias("lines"))
+    steps = late.union(zero.distinct())
+    above = Window.orderBy(F.desc("delay_seconds")).rowsBetween(Window.unboundedPreceding, -1)
+    dropped = F.coalesce(F.sum("lines").over(above), F.lit(0))
+    total = F.sum("lines").over(Window.partitionBy())
+    return steps.select("delay_seconds", dropped.alias("dropped_lines"),
+                        (dropped / total).alias("dropped_share"))
+
+
+def symbol_requests_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per symbol and writing node, to see whether nodes serve alike; case is kept."""
+    lines = _lines(spark, folder).select(
+        "line_id", "file_id", F.regexp_extract("value", r"GET /api/cryptos\?symbol=([a-zA-Z0-9]+)", 1).alias("symbol"))
+    counts = one_per_line(lines).where("symbol != ''").groupBy("file_id", "symbol").agg(F.count("*").alias("n"))
+    hosts = landed(spark, folder).select("file_id", "host")
+    return counts.join(hosts, "file_id", "left").groupBy("host", "symbol").agg(F.sum("n").alias("requests"))
+
+
 def arrival_ordered(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Number rows 1.. by their file's ``landed_at``, then ``file_id``, then ``line_no``."""
     with_land = rows.join(files.select("file_id", "landed_at"), "file_id")

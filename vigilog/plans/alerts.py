@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilog.functions.timeparse import parse_iso_time
+from vigilog.functions.timeparse import epoch_micros, parse_iso_time
 from vigilog.operators.sequence import sequence_numbers
 from vigilog.plans.common import table
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _elements(body: Column) -> Column:
+    """The elements of a body that as a whole is one JSON array, as JSON texts; else null.
+
+    The parser ignores what follows a complete value.  Inside an object and inside an
+    array any such rest is an error, or a further element.
+    """
+    inside = F.from_json(F.concat(F.lit('{"a":'), body, F.lit("}")), "struct<a:array<string>>", STRICT)
+    outer = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<array<string>>", STRICT)
+    return F.when((F.size(outer) == 1) & F.get(outer, 0).isNotNull(), inside.getField("a"))
+
+
 def parse_alert_bodies(posts: DataFrame) -> DataFrame:
     """One row per element of each body that is a JSON array.
 
@@ -17,18 +31,18 @@ def parse_alert_bodies(posts: DataFrame) -> DataFrame:
     ``Cpu_data`` when that is a JSON number; otherwise each is null.  Each
     field is read on its own, so a bad ``Cpu_data`` does not hide the time.
     """
-    arr = posts.withColumn("_arr", F.from_json("body", "array<string>"))
+    arr = posts.withColumn("_arr", _elements(F.col("body")))
     elems = arr.where(F.col("_arr").isNotNull()).select(
         "post_id", "received_at", F.posexplode("_arr").alias("position", "_e"))
     time_text = F.from_json("_e", "struct<time:string>").getField("time")
-    cpu = F.from_json("_e", "struct<Cpu_data:double>").getField("Cpu_data")
+    cpu = F.from_json("_e", "struct<Cpu_data:double>", STRICT).getField("Cpu_data")
     return elems.select("post_id", F.col("position").cast("int").alias("position"),
                         "received_at", parse_iso_time(time_text).alias("ts"), cpu.alias("cpu"))
 
 
 def invalid_alert_bodies(posts: DataFrame) -> DataFrame:
     """Posts whose body is not a JSON array: ``post_id, received_at, body``."""
-    return posts.where(F.from_json("body", "array<string>").isNull()) \
+    return posts.where(_elements(F.col("body")).isNull()) \
                 .select("post_id", "received_at", "body")
 
 
@@ -39,6 +53,15 @@ def sent_alerts(spark: SparkSession, folder: str) -> DataFrame:
                 .select("ts", "cpu").distinct()
 
 
+def cpu_alert_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after its sample each distinct alert was first posted: shows a lagging monitor."""
+    elems = parse_alert_bodies(table(spark, folder, "alert_posts"))
+    first = elems.where(F.col("ts").isNotNull() & F.col("cpu").isNotNull()).groupBy("ts", "cpu").agg(
+        F.min(F.struct("received_at", "post_id")).alias("first"))
+    delay = (epoch_micros(F.col("first.received_at")) - epoch_micros(F.col("ts"))) / 1e6
+    return first.select("ts", "cpu", "first.post_id", "first.received_at", delay.alias("delay_seconds"))
+
+
 def alert_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every posted alert element in arrival order (``received_at, post_id, position``)."""
     elems = parse_alert_bodies(table(spark, folder, "alert_posts"))

@@ -88,6 +88,16 @@ def payload_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
         scored.select("sample_id", "predicted", "score"), "sample_id")
 
 
+def attack_holdout_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out payloads for each pair of true and predicted label, repeats counting: 16 rows."""
+    held = _with_split(corpus(spark, folder)).where(~F.col("is_train"))
+    scored = nb.score_texts(held.dropDuplicates(["sample_id"]), fit_attack_model(spark, folder),
+                            key_col="sample_id", text_col="text")
+    found = held.join(scored, "sample_id").groupBy("label", "predicted").agg(F.count("*").alias("payloads"))
+    labels = spark.createDataFrame([(a, b) for a in nb.LABELS for b in nb.LABELS], "label string, predicted string")
+    return labels.join(found, ["label", "predicted"], "left").fillna(0, ["payloads"])
+
+
 def attack_holdout_report(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall, F1 and support per class over the held-out rows (repeats counting)."""
     preds = payload_holdout_predictions(spark, folder).select("sample_id", "predicted")
@@ -118,9 +128,9 @@ def access_payloads(spark: SparkSession, folder: str, with_client: bool = False)
     """Distinct access lines with their decoded text and payload (null when there is none).
 
     Copies are dropped on the raw ``(line_id, value)`` first (a hash
-    aggregate), then each line is decoded once.  Lines without a payload are
-    dropped by the inner join in :func:`classify_lines`; filtering them here
-    would be pushed below the projection and decode every line twice.
+    aggregate), then each line is decoded once.  The decoded row
+    comes out of ``inline``, which no filter passes: the one that the inner join in
+    :func:`classify_lines` implies would otherwise decode every line again at the scan.
     ``with_client`` adds the client ``ip`` and the ``day`` of the logged time.
     """
     lines = one_per_line(table(spark, folder, "access_log").select("line_id", "value"))
@@ -128,7 +138,8 @@ def access_payloads(spark: SparkSession, folder: str, with_client: bool = False)
     if with_client:
         cols += [A.client_ip(F.col("value")).alias("ip"),
                  F.to_date(A.bracket_time(F.col("value"))).alias("day")]
-    return lines.select(*cols).withColumn("payload", A.extract_payload(F.col("decoded")))
+    return lines.select(F.inline(F.array(F.struct(*cols)))).withColumn(
+        "payload", A.extract_payload(F.col("decoded")))
 
 
 def classify_lines(lines: DataFrame, model: nb.NaiveBayesModel) -> DataFrame:

@@ -31,7 +31,7 @@ def _cap_order() -> list:
     return [F.desc_nulls_last("market_cap"), F.asc("coin_id")]
 
 
-def market_lookup(spark: SparkSession, folder: str, symbol: str = "btc") -> DataFrame:
+def market_lookup(spark: SparkSession, folder: str, symbol: str = "PAN") -> DataFrame:
     """The quote for ``symbol`` (any case) in the latest snapshot, or no row."""
     snap = latest_snapshot(quotes(spark, folder))
     hits = snap.where(F.col("symbol") == F.lower(F.lit(symbol)))
@@ -103,7 +103,7 @@ MARKET_SNAPSHOTS_INGEST_SQL = f"SELECT {', '.join(QUOTE_COLUMNS)} FROM {_QUOTES_
 
 MARKET_LOOKUP_SQL = f"""
 SELECT coin_id, symbol, name, current_price, market_cap, fetched_at FROM {_LATEST_SQL}
-WHERE symbol = lower('btc') ORDER BY market_cap DESC NULLS LAST, coin_id LIMIT 1
+WHERE symbol = lower('PAN') ORDER BY market_cap DESC NULLS LAST, coin_id LIMIT 1
 """
 
 TOP_MARKETS_PAGE_SQL = f"""
