@@ -232,7 +232,7 @@ def compare_tile(contents: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bi
                  percent: int, all_pairs: bool) -> list[tuple[int, int]]:
     """Pairs of different groups in a tile whose bitmaps allow the needed overlap.
 
-    Without ``all_pairs``, only each text's first such partner in order of size.
+    Without ``all_pairs``, only the smallest such partner (first) of each text (second).
     """
     order = np.argsort(sizes, kind="stable")
     contents, groups, sizes = contents[order], groups[order], sizes[order]
@@ -252,9 +252,12 @@ def compare_tile(contents: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bi
             differ = np.bitwise_count(table[low:high] ^ table[k]).sum(1, dtype=np.int64)
             fits = (100 + percent) * ((both - differ) // 2) >= percent * both
             fits &= (group[low:high] != group[k])
-            for other in (np.flatnonzero(fits) + low).tolist():
-                found.append((int(contents[rows[k]]), int(contents[rows[other]])))
-    return list({(min(x), max(x)) for x in found})
+            partners, own = contents[rows[low:high][fits]], int(contents[rows[k]])
+            if all_pairs:
+                found += [(min(x, own), max(x, own)) for x in partners.tolist()]
+            elif len(partners):
+                found.append((int(partners.min()), own))
+    return list(set(found))
 
 
 def _tiles(members: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
@@ -279,8 +282,8 @@ def _tiles(members: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
         if waiting:
             yield pairs()
 
-    return members.repartition("tile").sortWithinPartitions("tile").mapInArrow(
-        compare, "a long, b long").distinct()
+    pairs = members.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long")
+    return pairs.distinct() if all_pairs else pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
 
 
 def verified(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
