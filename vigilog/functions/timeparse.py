@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 
 
-LOG_TIME_PATTERN = r"^(\d{2})/([A-Za-z]{3})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
-ISO_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+LOG_TIME_PATTERN = r"^(\d{2})/([A-Za-z]{3})/(\d{4}) (\d{2}):(\d{2}):(\d{2})\z"
+ISO_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 
 _EPOCH = "1970-01-01 00:00:00"

@@ -15,7 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilog.plans import access, activity, alerts, attacks, cpu, latency, markets, verdicts
+from vigilog.plans import access, activity, alerts, attacks, cpu, latency, markets, raw_files, verdicts
+from vigilog.session import fresh_dir
 from vigilog.sinks.writers import (append_csv, append_text, batch_path, write_batch_json,
                                    write_batch_parquet)
 
@@ -47,6 +48,24 @@ def ingest_online_users(spark: SparkSession, folder: str, out: str) -> dict[str,
                                 os.path.join(out, "quarantine"))}
 
 
+def ingest_raw_files(files: DataFrame, out: str) -> dict[str, str]:
+    """Loaded lines of whole raw files to one table per kind; bad lines with their text to ``out/quarantine``.
+
+    The files are parsed once, into the work folder; blank lines are dropped.
+    """
+    parsed = _save(raw_files.typed_lines(files), fresh_dir(files.sparkSession, "raw-lines"))
+    lines = files.sparkSession.read.parquet(parsed)
+    request = ["ts", "ip", "method", "target", "protocol", "status"]
+    fields = {"access": request, "suspect": request, "cpu": ["ts", F.col("measure").alias("cpu")],
+              "online": ["ts", F.col("measure").cast("bigint").alias("online")]}
+    paths = {kind: _save(lines.where((F.col("kind") == kind) & (F.col("state") == "loaded"))
+                         .select("raw_id", "line_no", *columns), os.path.join(out, kind))
+             for kind, columns in fields.items()}
+    paths["quarantine"] = _save(lines.where("state = 'bad'").select("raw_id", "line_no", "line"),
+                                os.path.join(out, "quarantine"))
+    return paths
+
+
 def ingest_payload_corpus(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     """The training corpus to ``out/corpus``; rows with an unknown label to ``out/quarantine``."""
     return {"corpus": _save(attacks.payload_corpus_ingest(spark, folder),
