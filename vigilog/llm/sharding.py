@@ -10,6 +10,7 @@ language, length and id therefore share a shard.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -61,9 +62,10 @@ def _borders(rows: DataFrame, nodes: dict[int, Node], widest: dict[int, tuple[in
     done: dict[int, int] = {}
     while span:
         step = {n: -(-(high - low + 1) // BINS) for n, (low, high) in span.items()}
-        open_spans = rows.sparkSession.createDataFrame(  # at most one row for each shard
-            [(n, widest[n][0], low, high, step[n]) for n, (low, high) in span.items()],
-            "node int, dimension int, low long, high long, step long")
+        listed = json.dumps([{"node": n, "dimension": widest[n][0], "low": low, "high": high, "step": step[n]}
+                             for n, (low, high) in span.items()])  # at most one entry for each shard
+        open_spans = rows.sparkSession.range(1).select(F.inline(F.from_json(
+            F.lit(listed), "array<struct<node:int,dimension:int,low:long,high:long,step:long>>")))
         inside = rows.join(F.broadcast(open_spans), "node").select(
             "node", "size", "low", "high", "step", F.get("keys", "dimension").alias("key"))
         found: dict[int, list[tuple[int, int]]] = {}
