@@ -229,10 +229,11 @@ def shared_shingles(texts: DataFrame, shared, percent: int, slices: int) -> Data
 
 
 def compare_tile(contents: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes],
-                 percent: int, all_pairs: bool) -> list[tuple[int, int]]:
-    """Pairs of different groups in a tile whose bitmaps allow the needed overlap.
+                 percent: int, partners: str) -> list[tuple[int, int, int]]:
+    """Pairs of different groups in a tile whose bitmaps allow the needed overlap, and a rank.
 
-    Without ``all_pairs``, only the smallest such partner (first) of each text (second).
+    ``partners`` is ``all``, or which one (first) each text (second) gets: the ``smallest``, with
+    rank 0, or the ``closest``, ranked by the share of its shingles that surely differ.
     """
     order = np.argsort(sizes, kind="stable")
     contents, groups, sizes = contents[order], groups[order], sizes[order]
@@ -252,23 +253,27 @@ def compare_tile(contents: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bi
             differ = np.bitwise_count(table[low:high] ^ table[k]).sum(1, dtype=np.int64)
             fits = (100 + percent) * ((both - differ) // 2) >= percent * both
             fits &= (group[low:high] != group[k])
-            partners, own = contents[rows[low:high][fits]], int(contents[rows[k]])
-            if all_pairs:
-                found += [(min(x, own), max(x, own)) for x in partners.tolist()]
-            elif len(partners):
-                found.append((int(partners.min()), own))
+            others, own = contents[rows[low:high][fits]], int(contents[rows[k]])
+            if partners == "all":
+                found += [(min(x, own), max(x, own), 0) for x in others.tolist()]
+            elif partners == "smallest" and len(others):
+                found.append((int(others.min()), own, 0))
+            elif len(others):
+                rank = (differ[fits] << 20) // both[fits]
+                best = np.lexsort((others, rank))[0]
+                found.append((int(others[best]), own, int(rank[best])))
     return list(set(found))
 
 
-def _tiles(members: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
+def _tiles(members: DataFrame, percent: int, partners: str) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
 
         def pairs() -> pa.RecordBatch:
             tile = pa.Table.from_batches(waiting)
             found = compare_tile(*(tile[x].to_numpy() for x in ("content", "component", "n")),
-                                 tile["bitmap"].to_pylist(), percent, all_pairs)
-            return _batch(["a", "b"], [pa.int64(), pa.int64()], found)
+                                 tile["bitmap"].to_pylist(), percent, partners)
+            return _batch(["a", "b", "rank"], [pa.int64()] * 3, found)
 
         for batch in batches:
             tiles = batch.column("tile").to_numpy()
@@ -282,8 +287,11 @@ def _tiles(members: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
         if waiting:
             yield pairs()
 
-    pairs = members.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long")
-    return pairs.distinct() if all_pairs else pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    pairs = members.repartition("tile").sortWithinPartitions("tile").mapInArrow(
+        compare, "a long, b long, rank long")
+    if partners == "all":
+        return pairs.select("a", "b").distinct()
+    return pairs.groupBy("b").agg(F.min(F.struct("rank", "a")).alias("first")).select("first.a", "b")
 
 
 def verified(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -330,15 +338,16 @@ def similar_texts(spark: SparkSession, texts: DataFrame, percent: int = PERCENT,
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     members = stored(shared_shingles(contents, shared, percent, max(16, size // SLICE_BYTES)).distinct(), "tiles")
 
-    # First one partner for each text, which joins groups of copies; then all that is still apart.
-    for all_pairs in (False, True):
+    # The smallest partner of each text joins groups of copies.  Where that pair proved too different, the
+    # closest one mostly does not.  All pairs are then compared only between what is still apart.
+    for partners in ("smallest", "closest", "all"):
         grouped = found.select("content", "n", "bitmap").join(
             joined.withColumnRenamed("node", "content"), "content", "left").withColumn(
             "component", F.coalesce("component", "content"))
         placed = members.join(grouped.select("content", "component"), "content")
         apart = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
             .where("low < high").select("tile")
-        pairs = stored(_tiles(members.join(apart, "tile").join(grouped, "content"), percent, all_pairs), "candidates")
+        pairs = stored(_tiles(members.join(apart, "tile").join(grouped, "content"), percent, partners), "candidates")
         if pairs.isEmpty():
             break
         links = stored(links.union(verified(contents, pairs, percent)), "links")
