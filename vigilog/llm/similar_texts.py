@@ -266,6 +266,7 @@ def compare_tile(contents: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bi
 
 
 def _tiles(members: DataFrame, percent: int, partners: str) -> DataFrame:
+    """The candidates of all tiles, as :func:`compare_tile` finds them, with their ``tile``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
 
@@ -273,7 +274,8 @@ def _tiles(members: DataFrame, percent: int, partners: str) -> DataFrame:
             tile = pa.Table.from_batches(waiting)
             found = compare_tile(*(tile[x].to_numpy() for x in ("content", "component", "n")),
                                  tile["bitmap"].to_pylist(), percent, partners)
-            return _batch(["a", "b", "rank"], [pa.int64()] * 3, found)
+            name = tile["tile"][0].as_py()
+            return _batch(["tile", "a", "b", "rank"], [pa.int64()] * 4, [(name, *x) for x in found])
 
         for batch in batches:
             tiles = batch.column("tile").to_numpy()
@@ -287,8 +289,12 @@ def _tiles(members: DataFrame, percent: int, partners: str) -> DataFrame:
         if waiting:
             yield pairs()
 
-    pairs = members.repartition("tile").sortWithinPartitions("tile").mapInArrow(
-        compare, "a long, b long, rank long")
+    return members.repartition("tile").sortWithinPartitions("tile").mapInArrow(
+        compare, "tile long, a long, b long, rank long")
+
+
+def _chosen(pairs: DataFrame, partners: str) -> DataFrame:
+    """Each candidate pair once or, unless ``all`` are wanted, the best partner of each text."""
     if partners == "all":
         return pairs.select("a", "b").distinct()
     return pairs.groupBy("b").agg(F.min(F.struct("rank", "a")).alias("first")).select("first.a", "b")
@@ -347,9 +353,12 @@ def similar_texts(spark: SparkSession, texts: DataFrame, percent: int = PERCENT,
         placed = members.join(grouped.select("content", "component"), "content")
         apart = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
             .where("low < high").select("tile")
-        pairs = stored(_tiles(members.join(apart, "tile").join(grouped, "content"), percent, partners), "candidates")
-        if pairs.isEmpty():
+        fitting = stored(_tiles(members.join(apart, "tile").join(grouped, "content"), percent, partners), "fitting")
+        if fitting.isEmpty():
             break
+        # Components only grow, so a tile without a candidate now will never have one.
+        members = members.join(fitting.select("tile").distinct(), "tile", "left_semi")
+        pairs = stored(_chosen(fitting, partners), "candidates")
         links = stored(links.union(verified(contents, pairs, percent)), "links")
         joined = components(links)
 
