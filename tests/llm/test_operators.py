@@ -165,6 +165,23 @@ def test_embedding_links_match_all_pairs(spark):
         assert links or found[key].kept
 
 
+def test_isolated_links_in_a_dense_group_are_found(spark):
+    rng = np.random.default_rng(4)
+    count, pairs = 3000, 200
+    rest = np.linalg.qr(rng.normal(size=(257, 257)))[0]
+    centre, side = rest[0], rng.normal(size=(count, 256)) @ rest[1:]
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    side[:pairs] = 0.45 * side[pairs:2 * pairs] + np.sqrt(1 - 0.45 ** 2) * side[:pairs]
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    vectors = np.sqrt(0.85) * centre + np.sqrt(0.15) * side
+    near = vectors @ vectors.T >= 0.9
+    frame = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {x.vec_id: (x.n_links, x.component_id) for x in embedding_links.linked(frame).collect()}
+    assert near.sum() > count + pairs
+    assert [found[k][0] for k in range(count)] == (near.sum(1) - 1).tolist()
+    assert all(found[k][1] == found[k + pairs][1] for k in range(pairs) if near[k, k + pairs])
+
+
 def test_shards_are_near_equal_and_slots_gapless(spark, frame, texts):
     found = sharding.sharded(spark, frame, shards=5).toPandas()
     assert sorted(found["size"]) == sorted(len((x[1] or "").encode()) + 16 for x in texts)

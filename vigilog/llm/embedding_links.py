@@ -1,10 +1,10 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by comparing all pairs.
 
-Each pass gives every vector a string of random hashes, the sides of random
-hyperplanes on which it lies, and sorts all vectors by it.  Similar vectors tend to
-agree in the leading hashes and end up near each other, so only a bounded window of
-neighbours is compared.  Pairs that pass the exact test, from all passes together,
-join vectors into components; a component's own links are then counted exactly.
+No order or hash brings every close pair together in many dimensions, so each vector
+meets each other one.  The vectors are dealt into blocks, and one task compares two
+blocks by matrix products.  It returns how many links each vector has there and one
+member of the group that these links join, never the pairs themselves, so its result
+stays as small as the blocks.  Groups of all tasks together make the components.
 """
 
 from __future__ import annotations
@@ -21,13 +21,13 @@ from vigilog.llm.components import components
 from vigilog.llm.tables import read_table, stored
 
 COSINE = 0.9
-PASSES = 32
-#: Neighbours after a vector that it is compared with in each pass.
-NEIGHBOURS = 64
-HASHES = 32
-#: Vectors of a component that one task compares with as many others.
-TILE = 2_000
-SEED = 20_250
+#: Vectors of a block while there are few, so that several tasks share them.
+BLOCK = 2_000
+#: Blocks that are made for this alone; more only keep them within BLOCK_BYTES.
+SPREAD = 16
+BLOCK_BYTES = 32 << 20
+#: Cosines that are computed together.
+PRODUCTS = 1 << 22
 
 
 def _units(vectors: list[bytes]) -> np.ndarray:
@@ -61,64 +61,47 @@ def usable(vectors: DataFrame, key: str, embedding: str) -> DataFrame:
     return rows.mapInArrow(convert, "id long, vector binary").distinct()
 
 
-def close_pairs(classes: DataFrame, cosine: float, passes: int, neighbours: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of ids found within some pass's window with at least ``cosine``."""
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, vectors = batch.column(0), batch.column(1).to_pylist()
-            for rows in _by_length(vectors):
-                units = _units([vectors[k] for k in rows])
-                planes = np.random.default_rng(SEED).normal(size=(passes, units.shape[1], HASHES))
-                at = pa.array(rows)
-                for number in range(passes):
-                    sides = np.packbits(units @ planes[number] > 0, axis=1)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), number, np.int32)), pa.array([x.tobytes() for x in sides]),
-                         ids.take(at), batch.column(1).take(at)], ["pass", "hashes", "id", "vector"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail: list[tuple[int, int, bytes]] = []
-        for batch in batches:
-            fresh = len(tail)
-            rows = tail + list(zip(*(batch.column(k).to_pylist() for k in (0, 2, 3))))
-            tail = rows[-neighbours:]
-            number, ids = np.array([x[0] for x in rows]), np.array([x[1] for x in rows])
-            vectors = [x[2] for x in rows]
-            found = []
-            for same in _by_length(vectors):
-                units = _units([vectors[k] for k in same])
-                for step in range(1, min(neighbours, len(same) - 1) + 1):
-                    near = np.einsum("ij,ij->i", units[:-step], units[step:]) >= cosine
-                    near &= (same[step:] >= fresh) & (number[same[:-step]] == number[same[step:]])
-                    found.append(np.stack([ids[same[:-step][near]], ids[same[step:][near]]]))
-            pairs = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.min(0)), pa.array(pairs.max(0))], ["a", "b"])
-
-    hashed = classes.select("id", "vector").mapInArrow(project, "pass int, hashes binary, id long, vector binary")
-    ordered = hashed.repartitionByRange("pass", "hashes").sortWithinPartitions("pass", "hashes")
-    return ordered.mapInArrow(compare, "a long, b long").distinct()
-
-
-def _count_links(tile: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    """For each row of a tile, the vectors on the tile's other side that it is linked with."""
-    links = np.zeros(len(tile), np.int64)
+def _join(groups: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``groups`` (the smallest position in the group of each one) after linking ``a`` with ``b``."""
+    while True:
+        one, other = groups[a], groups[b]
+        apart = one != other
+        if not apart.any():
+            return groups
+        a, b, one, other = a[apart], b[apart], one[apart], other[apart]
+        parents = np.arange(len(groups))
+        np.minimum.at(parents, np.maximum(one, other), np.minimum(one, other))
+        while (parents[parents] != parents).any():
+            parents = parents[parents]
+        groups = parents[groups]
+
+
+def _compare(tile: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """The vectors with links between a tile's two blocks: their number, and a member of their group."""
+    links, groups = np.zeros(len(tile), np.int64), np.arange(len(tile))
     first, second = tile["i"].iloc[0], tile["j"].iloc[0]
-    block, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
+    block, copies, ids = (tile[x].to_numpy() for x in ("block", "copies", "id"))
     vectors = tile["vector"].tolist()
     for rows in _by_length(vectors):
         units = _units([vectors[k] for k in rows])
         left, right = np.flatnonzero(block[rows] == first), np.flatnonzero(block[rows] == second)
-        near = units[left] @ units[right].T >= cosine
-        if first == second:
-            np.fill_diagonal(near, False)
-        links[rows[left]] += near @ copies[rows[right]]
-        if first != second:
-            links[rows[right]] += copies[rows[left]] @ near
-    return pd.DataFrame({"id": tile["id"], "links": links})
-
-
-def linked(vectors: DataFrame, cosine: float = COSINE, passes: int = PASSES,
-           neighbours: int = NEIGHBOURS, key: str = "vec_id", embedding: str = "embedding") -> DataFrame:
+        others = units[right].T
+        step = max(PRODUCTS // max(len(right), 1), 1)
+        for begin in range(0, len(left), step):
+            a, b = np.nonzero(units[left[begin:begin + step]] @ others >= cosine)
+            a, b = rows[left[a + begin]], rows[right[b]]
+            if first == second:
+                a, b = a[a != b], b[a != b]
+            np.add.at(links, a, copies[b])
+            if first != second:
+                np.add.at(links, b, copies[a])
+            groups = _join(groups, a, b)
+    some = links > 0
+    return pd.DataFrame({"id": ids[some], "links": links[some], "other": ids[groups[some]]})
+
+
+def linked(vectors: DataFrame, cosine: float = COSINE, key: str = "vec_id",
+           embedding: str = "embedding") -> DataFrame:
     """Each vector's number of links and component, one row for each row of ``vectors``.
 
     Returns ``key``, ``n_links``, ``component_id`` (the smallest id reachable) and ``kept``.  Equal
@@ -129,18 +112,17 @@ def linked(vectors: DataFrame, cosine: float = COSINE, passes: int = PASSES,
     copies = stored(usable(vectors, key, embedding), "vectors")
     classes = stored(copies.groupBy("vector").agg(
         F.min("id").alias("id"), F.count("*").alias("copies")), "vector-classes")
-    joined = components(close_pairs(classes, cosine, passes, neighbours))
-
-    # Count the links inside each component, in tiles of two blocks of its vectors.
-    members = classes.join(joined.withColumnRenamed("node", "id"), "id")
-    sizes = joined.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("blocks"))
-    members = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+
+    count, size = classes.agg(F.count("*"), F.sum(F.octet_length("vector"))).first()
+    blocks = max(min(-(-count // BLOCK), SPREAD), -(-(size or 0) // BLOCK_BYTES), 1)
+    tiles = classes.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
+        F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
         "block", "id", "copies", "vector")
-    links = tiles.groupBy("component", "i", "j").applyInPandas(
-        lambda tile: _count_links(tile, cosine), "id long, links long")
-    links = links.groupBy("id").agg(F.sum("links").alias("links"))
+    near = stored(tiles.groupBy("i", "j").applyInPandas(
+        lambda tile: _compare(tile, cosine), "id long, links long, other long"), "near-vectors")
+    joined = components(near.select(F.col("id").alias("a"), F.col("other").alias("b")))
+    links = near.groupBy("id").agg(F.sum("links").alias("links"))
 
     found = classes.join(joined.withColumnRenamed("node", "id"), "id", "left").join(links, "id", "left").select(
         "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
