@@ -119,6 +119,19 @@ def test_repeated_passages_match_brute_force(spark, frame, texts):
     assert any(0 < len(kept) < 2500 for _, kept in expected)
 
 
+def test_shared_passages_of_over_fifty_words_go(spark):
+    def text(seed: int, passage: str) -> str:
+        return f"{_words(seed, 70)} {seed} ({passage}) {seed} {_words(seed + 1, 70)}"
+
+    long, short = (" ".join(f"{k % 7}{chr(97 + k % 26)}" for k in range(count)) for count in (51, 50))
+    short = short.upper()
+    rows = [(1, text(50, long), 0), (2, text(52, long), 0), (3, text(54, short), 0), (4, text(56, short), 0)]
+    found = repeated_passages.deduplicated(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"))
+    found = {x.doc_id: x.text for x in found.collect()}
+    assert all(long not in found[k] and found[k].startswith(_words(48 + 2 * k, 70)) for k in (1, 2))
+    assert [found[k] for k in (3, 4)] == [rows[2][1], rows[3][1]]
+
+
 def _shingles(text: str | None) -> frozenset:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return frozenset(tuple(words[k:k + 5]) for k in range(max(len(words) - 4, 1))) if words else frozenset()

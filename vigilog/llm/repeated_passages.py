@@ -30,6 +30,10 @@ LENGTH = 400
 ANCHOR = 24
 #: Stretches that are ordered together; those of one anchor stay together.
 TOGETHER = 4_000
+#: In a corpus, passages of more words than this are removed, or of LENGTH bytes and more.
+WORDS = 50
+#: The fewest bytes that so many words and one more can have, with the spaces between them.
+PASSAGE = 2 * WORDS + 1
 
 
 def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
@@ -103,15 +107,36 @@ def repeated_windows(groups: np.ndarray, stretches: list[bytes], before: np.ndar
     return np.where(some, low - left, 0), np.where(some, high - left, 0)
 
 
+def long_passages(raw: bytes, spans: list[tuple[int, int]], length: int, words: int) -> list[tuple[int, int]]:
+    """The repeated runs of more than ``words`` whole words, or of ``LENGTH`` bytes and more.
+
+    ``spans`` are ascending.  Two of one passage share all but one of ``length`` bytes at least;
+    passages that only touch or overlap a little are counted apart.
+    """
+    def splits_word(at: int) -> bool:
+        return 0 < at < len(raw) and all(x >= 128 or chr(x).isalnum() for x in raw[at - 1:at + 1])
+
+    runs: list[tuple[int, int]] = []
+    for start, end in spans:
+        end = min(end, len(raw))
+        if runs and start + length - 1 <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(runs[-1][1], end)
+        else:
+            runs.append((start, end))
+    return [(a, b) for a, b in runs
+            if b - a >= LENGTH or len(raw[a:b].split()) - splits_word(a) - splits_word(b) > words]
+
+
 def without_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH, key: str = "doc_id",
-                    text: str = "text", whole_characters: bool = False) -> DataFrame:
+                    text: str = "text", whole_characters: bool = False, words: int = 0) -> DataFrame:
     """What is left of each text without its repeated passages.
 
     Returns ``key``, ``n_bytes``, ``spans`` (the removed runs as ascending start and end bytes) and
     ``kept`` (the other bytes).  Both places of a repeated passage lose it, also within one text.  A
     null or empty text, or one shorter than ``length``, keeps all; of equal texts each one is removed
     if it has ``length`` bytes; rows with equal or null keys count as texts of their own.  With
-    ``whole_characters``, a character that a removed run would split goes with it.
+    ``whole_characters``, a character that a removed run would split goes with it.  With ``words``,
+    only the runs that :func:`long_passages` finds are removed.
     """
     rows = texts.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("row", F.xxhash64("key", "text"))
@@ -212,8 +237,9 @@ def without_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH,
                 for content, found in zip(part.column("text"), part.column("spans")):
                     raw = content.as_buffer().to_pybytes()
                     runs, left, end = [], [], 0
-                    for x in sorted(found.as_py() or [], key=lambda x: x["start"]):
-                        start, stop = x["start"], min(x["end"], len(raw))
+                    found = sorted((x["start"], x["end"]) for x in found.as_py() or [])
+                    for start, stop in long_passages(raw, found, length, words) if words else found:
+                        stop = min(stop, len(raw))
                         while whole_characters and start and raw[start] & 0xC0 == 0x80:
                             start -= 1
                         while whole_characters and stop < len(raw) and raw[stop] & 0xC0 == 0x80:
@@ -239,10 +265,10 @@ def without_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH,
 
 
 def deduplicated(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """``texts`` (with ``text`` and ``n_chars``) without repeated passages, and without texts that end empty."""
+    """``texts`` (with ``text`` and ``n_chars``) without long repeated passages, and without texts that end empty."""
     others = [x for x in texts.columns if x not in ("text", "n_chars")]
-    found = without_repeats(spark, texts.select(F.struct(*others).alias("others"), "text"), key="others",
-                            whole_characters=True)
+    found = without_repeats(spark, texts.select(F.struct(*others).alias("others"), "text"), PASSAGE, key="others",
+                            whole_characters=True, words=WORDS)
     found = found.where(F.octet_length("kept") > 0).withColumn("text", F.col("kept").cast("string"))
     return found.select("others.*", "text", F.char_length("text").cast("long").alias("n_chars")).select(*texts.columns)
 
