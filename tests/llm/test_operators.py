@@ -104,7 +104,9 @@ def test_code_lengths_are_complete_and_limited(counts):
     assert len(used) == 1 or sum(2.0 ** -used) == 1
 
 
-def test_repeated_passages_match_brute_force(spark, frame, texts):
+@pytest.mark.parametrize("together", [1, repeated_passages.TOGETHER])
+def test_repeated_passages_match_brute_force(spark, frame, texts, monkeypatch, together):
+    monkeypatch.setattr(repeated_passages, "TOGETHER", together)
     raw, size = [(x[0], (x[1] or "").encode()) for x in texts], 400
     seen = Counter(x[k:k + size] for _, x in raw for k in range(len(x) - size + 1))
     expected = Counter()
@@ -119,6 +121,14 @@ def test_repeated_passages_match_brute_force(spark, frame, texts):
     assert any(0 < len(kept) < 2500 for _, kept in expected)
 
 
+def test_places_of_a_common_phrase_are_parted():
+    phrase, places = b"a phrase that is in very many texts", []
+    for seed in range(40):
+        raw = _words(seed, 200).encode()[:450] + phrase + _words(seed + 100, 200).encode()[:450]
+        places.append([x[0] for x in repeated_passages.stretches(pa.py_buffer(raw), 450, 7, True, 400)])
+    assert len({x for keys in places for x in keys}) == 80
+
+
 def test_shared_passages_of_over_fifty_words_go(spark):
     def text(seed: int, passage: str) -> str:
         return f"{_words(seed, 70)} {seed} ({passage}) {seed} {_words(seed + 1, 70)}"

@@ -16,6 +16,7 @@ previous ones.  Batches come from Spark's sorted shuffle files, one after anothe
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ LENGTH = 400
 ANCHOR = 24
 #: Stretches that are ordered together; those of one anchor stay together.
 TOGETHER = 4_000
+#: Bytes of stretches that are cut before they are handed on.
+CUT_BYTES = 16 << 20
 #: In a corpus, passages of more words than this are removed, or of LENGTH bytes and more.
 WORDS = 50
 #: The fewest bytes that so many words and one more can have, with the spaces between them.
@@ -69,6 +72,26 @@ def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndar
     return places, np.concatenate(hashes)[first].view(np.int64)
 
 
+def stretches(raw: pa.Buffer, place: int, anchor: int, often: bool, length: int) -> Iterator[tuple[int, int, int]]:
+    """Key, start and end of the parts of a text in which strings around an anchor are looked for.
+
+    All strings of ``length`` bytes around an anchor lie in one stretch.  Where very many places have
+    the anchor, they are parted by how far the anchor is from their start.  Those of one part have more
+    than half of their bytes in common, and a hash of these is the key, so equal strings still meet.
+    """
+    before, half = length - ANCHOR, (length - ANCHOR) // 2
+    if not often:
+        yield anchor, max(place - before, 0), min(place + length, len(raw))
+        return
+    for side, low, high, start, end in (
+            (b"<", place - half, place + ANCHOR, place - before, place + length - half),
+            (b">", place, place + length - half, place - half, place + length)):
+        start, end = max(start, 0), min(end, len(raw))
+        if low >= 0 and high <= len(raw) and end - start >= length:
+            key = blake2b(raw[low:high].to_pybytes() + side, digest_size=8).digest()
+            yield int.from_bytes(key, "little", signed=True), start, end
+
+
 def repeated_windows(groups: np.ndarray, stretches: list[bytes], before: np.ndarray,
                      length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """Where each stretch repeats ``length`` bytes of another one of its group.
@@ -164,26 +187,33 @@ def without_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH,
     rows.select("row", "text").mapInArrow(find, "row long, place int, anchor long") \
         .join(groups.select("row"), "row", "left_semi").write.parquet(folder)
     found = spark.read.schema("row long, place int, anchor long").parquet(folder)
-    often = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    often = found.groupBy("anchor").count().where("count > 1").select(
+        "anchor", (F.col("count") > TOGETHER).alias("often"))
     places = found.join(often, "anchor").groupBy("row").agg(
-        F.collect_list(F.struct("place", "anchor")).alias("places"))
+        F.collect_list(F.struct("place", "anchor", "often")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary()]
+        found: list[tuple] = []
+
+        def handed_on() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*found), kinds)],
+                                              ["row", "place", "anchor", "before", "stretch"])
+
+        size = 0
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                found = []
-                part = batch.slice(first, 1000)
-                for row, content, places in zip(*(part.column(x) for x in ("row", "text", "places"))):
-                    raw, row = content.as_buffer(), row.as_py()
-                    for x in places.as_py():
-                        begin = max(x["place"] - length + ANCHOR, 0)
-                        found.append((row, x["place"], x["anchor"], x["place"] - begin,
-                                      raw[begin:x["place"] + length].to_pybytes()))
-                if found:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(x, kind) for x, kind in zip(zip(*found), kinds)],
-                        ["row", "place", "anchor", "before", "stretch"])
+            lists = batch.column("places")
+            for k, (row, content) in enumerate(zip(batch.column("row").to_pylist(), batch.column("text"))):
+                raw, places = content.as_buffer(), lists.slice(k, 1).flatten()
+                for place, anchor, often in zip(*(x.to_pylist() for x in places.flatten())):
+                    for key, begin, end in stretches(raw, place, anchor, often, length):
+                        found.append((row, place, key, place - begin, raw[begin:end].to_pybytes()))
+                        size += end - begin
+                    if size >= CUT_BYTES:
+                        yield handed_on()
+                        found, size = [], 0
+        if found:
+            yield handed_on()
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Equal stretches come one after another; each is kept once, with all its places.
@@ -222,9 +252,9 @@ def without_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH,
             yield spans()
 
     dealt = rows.repartition("row")  # one shuffle of the texts serves both joins
-    stretches = dealt.join(places, "row").mapInArrow(
+    parts = dealt.join(places, "row").mapInArrow(
         cut, "row long, place int, anchor long, before int, stretch binary")
-    ordered = stretches.repartition("anchor").sortWithinPartitions("anchor", "before", "stretch")
+    ordered = parts.repartition("anchor").sortWithinPartitions("anchor", "before", "stretch")
     removed = ordered.mapInArrow(order, "row long, start int, end int").union(
         whole.select("row", F.lit(0).alias("start"), F.lit((1 << 31) - 1).alias("end")))
     removed = removed.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
