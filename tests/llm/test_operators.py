@@ -228,6 +228,12 @@ def test_languages_are_told_apart(spark):
     assert [found[k].lang_pred for k in (900, 901, 902)] == ["und"] * 3
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(k, _words(k, 20), "rare" if k % 1000 == 7 else "common") for k in range(3000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.train_network(frame, sample=100).languages == ["common", "rare"]
+
+
 def test_lattice_sums_all_segmentations():
     pieces = [b" ", b"a", b"b", b"ab", b" a", b"aba"]
     chances = [0.1, 0.2, 0.1, 0.3, 0.2, 0.1]

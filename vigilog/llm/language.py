@@ -28,8 +28,10 @@ OVERLAP = 3
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 SYMBOLS = 64
-#: Labelled texts that a network is trained on, at most about this many, drawn by a hash of the key.
+#: Labelled texts that a network is trained on, about this many, in equal parts for each language.
 SAMPLE = 4_000
+#: Texts that each language has at least, if there are so many, however many languages there are.
+LEAST = 40
 #: Windows convolved together.
 BATCH = 64
 
@@ -150,13 +152,18 @@ def train_network(texts: DataFrame, sample: int = SAMPLE, key: str = "doc_id", t
                   label: str = "lang", per_text: int = 3) -> Network:
     """A network fitted on about ``sample`` of the labelled rows, drawn by a hash of ``key``.
 
+    Each language has the same part of them, or all its rows if it has fewer, so none is left out.
     Rows with a null text, label or key are not learned from.  Without any labelled row the
     network knows no language and every prediction is undetermined.
     """
     labelled = texts.where(F.col(text).isNotNull() & F.col(label).isNotNull() & F.col(key).isNotNull())
-    share = max(1, labelled.count() // sample)
-    drawn = labelled.where(F.pmod(F.xxhash64(F.col(key)), F.lit(share)) == 0).select(
-        F.col(text).alias("text"), F.col(label).alias("label")).toPandas().sort_values(["label", "text"])
+    labelled = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
+    counts = labelled.groupBy("label").count().collect()  # one row for each language
+    part = max(sample // max(len(counts), 1), LEAST)
+    shares = texts.sparkSession.createDataFrame(
+        [(x["label"], max(1, x["count"] // part)) for x in counts], "label string, share long")
+    drawn = labelled.join(F.broadcast(shares), "label").where(F.pmod(F.xxhash64("key"), "share") == 0).select(
+        "text", "label").toPandas().sort_values(["label", "text"])
     network = Network(sorted(drawn["label"].unique()))
     if len(drawn):
         data, offsets = arrays.flat_texts(pa.array(drawn["text"], pa.string()))
