@@ -161,6 +161,13 @@ def test_similar_texts_match_all_pairs(spark, frame, texts):
     assert len(found) == len(rows) and max(Counter(reach.values()).values()) >= 8
 
 
+def test_one_of_similar_texts_stays_whatever_the_ids(spark):
+    one, two, three, other = (_words(k, 60) for k in (70, 71, 72, 73))
+    rows = [(None, one), (None, one), (5, two), (5, two), (6, three), (7, three), (7, other)]
+    kept = similar_texts.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, one), (5, two), (6, three), (7, other)])
+
+
 def test_benchmark_words_and_hits(spark, frame, texts):
     items = [(1, _words(1, 90)), (2, "Two WORDS"), (3, None), (4, "!!"), (None, "one"), (1, "one")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

@@ -374,10 +374,16 @@ def similar_texts(spark: SparkSession, texts: DataFrame, percent: int = PERCENT,
 
 
 def one_of_each(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """The rows of ``texts`` that have the smallest ``doc_id`` of their component; all null ids stay."""
-    found = similar_texts(spark, texts)
-    extra = found.where("doc_id != component_id").select("doc_id").distinct()
-    return texts.join(extra, "doc_id", "left_anti").select(*texts.columns)
+    """One row of ``texts`` for each component: the one with the smallest ``doc_id``, or any if all are null.
+
+    Rows are told apart by a number of their own, so repeated or missing ids neither keep nor drop more.
+    """
+    rows = stored(texts.select(F.struct(*texts.columns).alias("document"),
+                               F.monotonically_increasing_id().alias("number")), "numbered")
+    found = similar_texts(spark, rows.select("number", "document.text"), key="number")
+    first = found.join(rows.select("number", "document.doc_id"), "number").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number")).alias("first"))
+    return rows.join(first.select("first.number"), "number", "left_semi").select("document.*")
 
 
 def document_similarity(spark: SparkSession, folder: str) -> DataFrame:
