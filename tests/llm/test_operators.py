@@ -241,6 +241,12 @@ def test_rare_languages_are_learned(spark):
     assert language.train_network(frame, sample=100).languages == ["common", "rare"]
 
 
+def test_texts_stay_without_any_label(spark):
+    rows = [(1, "some words", None), (2, "12 34", None), (3, "日本語", None), (4, None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {x.doc_id for x in language.identified(frame).collect()} == {1, 3}
+
+
 def test_lattice_sums_all_segmentations():
     pieces = [b" ", b"a", b"b", b"ab", b" a", b"aba"]
     chances = [0.1, 0.2, 0.1, 0.3, 0.2, 0.1]

@@ -205,7 +205,10 @@ def with_language(texts: DataFrame, network: Network, text: str = "text") -> Dat
 
 def identified(texts: DataFrame) -> DataFrame:
     """The rows of ``texts`` whose text is in some language, learned from the labelled ones among them."""
-    found = with_language(texts, train_network(texts))
+    network = train_network(texts)
+    if not network.languages:  # nothing to learn from: any letter counts
+        return texts.where(F.col("text").rlike(r"\p{L}"))
+    found = with_language(texts, network)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*texts.columns)
 
 
