@@ -7,7 +7,6 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from vigilog.llm import manifest
 from vigilog.llm.manifest import Parent, folded, leaf_digest
 
 
@@ -34,9 +33,7 @@ def climb(levels: list[list[str]], at: int, digest: str) -> tuple[str, str]:
 
 
 @pytest.mark.parametrize("levels", [1, 7])
-def test_trees_of_all_sizes(spark, monkeypatch, levels):
-    monkeypatch.setattr(manifest, "LEVELS", levels)
-    monkeypatch.setattr(manifest, "CHUNK", 3 ** levels)
+def test_trees_of_all_sizes(spark, levels):
     sizes = {None: 4, "a": 1, "b": 30, "é": 10}
     rows = [(k, source, f"{source} {k}") for source, size in sizes.items() for k in range(size)]
     leaves = spark.createDataFrame(rows, "doc_id long, source string, text string").select(
@@ -52,7 +49,7 @@ def test_trees_of_all_sizes(spark, monkeypatch, levels):
             within, subroot = climb(mine, k, leaf(k, f"{source} {k}" if k % 2 else "x"))
             beyond, root = climb(top, number, subroot)
             want.append((k, mine[0][k], mine[-1][0], top[-1][0], sha(within + beyond), root, k % 2 == 1))
-    assert sorted(map(tuple, folded(leaves).collect())) == sorted(want)
+    assert sorted(map(tuple, folded(leaves, levels=levels).collect())) == sorted(want)
 
 
 def test_odd_rows(spark):

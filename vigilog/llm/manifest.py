@@ -8,7 +8,7 @@ A parent keeps a copied hash state from before each child.  To see what the root
 would be if one leaf were another, the state before that child resumes with the
 replacement and the children to its right; those to its left are never hashed again.
 
-Trees are built in chunks of 3 ** 7 neighbours.  The chunks' tops are the leaves of
+Trees are built in chunks of a few thousand neighbours.  The chunks' tops are the leaves of
 the next, far smaller round, so no task ever holds a whole group.  A chunk then gets
 the path from its top to the root, and each of its rows is folded along it.
 """
@@ -20,13 +20,13 @@ from hashlib import sha256
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from vigilog.llm.tables import stored
 
 FAN = 3
-#: Levels of a tree that one task builds at a time, and the nodes below them.
+#: Levels of a tree that are built at a time, from chunks of ``FAN ** LEVELS`` nodes.
 LEVELS = 7
-CHUNK = FAN ** LEVELS
 
 NODE = "tree string, place long, size long, digest string"
 PATH = "tree string, place long, path array<string>, root string"
@@ -62,14 +62,14 @@ class Parent:
         return "".join(self.children[:slot] + self.children[slot + 1:])
 
 
-def grow(digests: list[str], size: int) -> list[list[Parent]]:
+def grow(digests: list[str], size: int, levels: int) -> list[list[Parent]]:
     """The parents of a chunk, level by level, in a tree of ``size`` nodes at the chunk's level."""
-    levels: list[list[Parent]] = []
-    while size > 1 and len(levels) < LEVELS:
-        levels.append([Parent(digests[k:k + FAN]) for k in range(0, len(digests), FAN)])
-        digests = [x.digest for x in levels[-1]]
+    grown: list[list[Parent]] = []
+    while size > 1 and len(grown) < levels:
+        grown.append([Parent(digests[k:k + FAN]) for k in range(0, len(digests), FAN)])
+        digests = [x.digest for x in grown[-1]]
         size = -(-size // FAN)
-    return levels
+    return grown
 
 
 def numbered(nodes: DataFrame, order: list[str]) -> DataFrame:
@@ -90,45 +90,45 @@ def numbered(nodes: DataFrame, order: list[str]) -> DataFrame:
         "part", "row", "shift")
 
 
-def _by_chunk(nodes: DataFrame):
-    return nodes.groupBy("tree", F.floor(F.col("place") / CHUNK).alias("chunk"))
+def _by_chunk(nodes: DataFrame, levels: int) -> GroupedData:
+    return nodes.groupBy("tree", F.floor(F.col("place") / FAN ** levels).alias("chunk"))
 
 
-def _above(nodes: DataFrame) -> DataFrame:
+def _above(nodes: DataFrame, levels: int) -> DataFrame:
     """For each chunk of ``nodes``: its number as ``place``, the ``path`` from its top to the root, the root."""
     def top(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         digests, size = rows.sort_values("place")["digest"].tolist(), int(rows["size"].iloc[0])
-        levels = grow(digests, size)
-        return pd.DataFrame([(key[0], key[1], -(-size // CHUNK), levels[-1][0].digest if levels else digests[0])],
+        grown = grow(digests, size, levels)
+        return pd.DataFrame([(key[0], key[1], -(-size // FAN ** levels), grown[-1][0].digest if grown else digests[0])],
                             columns=["tree", "place", "size", "digest"])
 
-    tops = stored(_by_chunk(nodes.select("tree", "place", "size", "digest")).applyInPandas(top, NODE), "tree-tops")
+    tops = stored(_by_chunk(nodes.select("tree", "place", "size", "digest"), levels).applyInPandas(top, NODE), "tree-tops")
     if tops.where("size > 1").isEmpty():
         return tops.select("tree", "place", F.expr("cast(array() as array<string>)").alias("path"),
                            F.col("digest").alias("root"))
-    return _paths(tops)
+    return _paths(tops, levels)
 
 
-def _paths(nodes: DataFrame) -> DataFrame:
+def _paths(nodes: DataFrame, levels: int) -> DataFrame:
     """The way of each node to the root: for each level the slot and the parent's children."""
     def lead(nodes: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
         nodes = nodes.sort_values("place")
-        levels = grow(nodes["digest"].tolist(), int(nodes["size"].iloc[0]))
+        grown = grow(nodes["digest"].tolist(), int(nodes["size"].iloc[0]), levels)
         higher, root = list(above["path"].iloc[0]), above["root"].iloc[0]
         found = []
         for at, (tree, place) in enumerate(zip(nodes["tree"], nodes["place"])):
             path = []
-            for parents in levels:
+            for parents in grown:
                 path.append(" ".join([str(at % FAN), *parents[at // FAN].children]))
                 at //= FAN
             found.append((tree, place, path + higher, root))
         return pd.DataFrame(found, columns=["tree", "place", "path", "root"])
 
-    return _by_chunk(nodes).cogroup(_above(nodes).groupBy("tree", "place")).applyInPandas(lead, PATH)
+    return _by_chunk(nodes, levels).cogroup(_above(nodes, levels).groupBy("tree", "place")).applyInPandas(lead, PATH)
 
 
 def folded(leaves: DataFrame, key: str = "doc_id", group: str = "source", leaf: str = "leaf",
-           claimed: str = "claimed") -> DataFrame:
+           claimed: str = "claimed", levels: int = LEVELS) -> DataFrame:
     """The manifest's hashes for each of ``leaves``, and whether its ``claimed`` hash fits them.
 
     Leaves ascend by ``key`` within their ``group`` (nulls first, ties by hash), groups by name, bytewise
@@ -136,7 +136,8 @@ def folded(leaves: DataFrame, key: str = "doc_id", group: str = "source", leaf:
     (the hash of all siblings on the way to the root), ``folded_root`` (what the root would be with
     ``claimed`` in place of the leaf) and ``verified`` (whether that is the root).
 
-    Repeated rows are leaves of their own.  Other columns are ignored; no leaves give no rows.
+    Repeated rows are leaves of their own.  Other columns are ignored; no leaves give no rows.  ``levels``
+    are built in one task at a time and change no result.
     """
     kind = leaves.schema[key].dataType.simpleString()
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
@@ -144,11 +145,11 @@ def folded(leaves: DataFrame, key: str = "doc_id", group: str = "source", leaf:
                                  F.col(leaf).alias("digest"), F.col(claimed).alias("claimed")), "leaves")
     nodes = stored(numbered(nodes, ["key", "digest", "claimed"]).drop("key"), "leaves")
 
-    chunks = stored(_above(nodes), "chunk-paths")
+    chunks = stored(_above(nodes, levels), "chunk-paths")
     groups = chunks.where("place = 0").select(F.lit("").alias("tree"), F.col("tree").alias("group"),
                                               F.col("root").alias("digest"))
     groups = stored(numbered(groups, ["group"]), "groups")
-    roots = groups.select("group", "place").join(_paths(groups.drop("group")), "place").select(
+    roots = groups.select("group", "place").join(_paths(groups.drop("group"), levels), "place").select(
         F.col("group").alias("tree"), F.col("path").alias("rest"), F.col("root").alias("top"))
     chunks = chunks.join(roots, "tree").select(
         "tree", "place", F.concat("path", "rest").alias("path"), F.col("root").alias("subroot"), F.col("top").alias("root"))
@@ -156,7 +157,7 @@ def folded(leaves: DataFrame, key: str = "doc_id", group: str = "source", leaf:
     def fold(nodes: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
         nodes = nodes.sort_values("place")
         leaves = nodes["digest"].tolist()
-        levels = grow(leaves, int(nodes["size"].iloc[0]))
+        grown = grow(leaves, int(nodes["size"].iloc[0]), levels)
         steps = [x.split(" ") for x in above["path"].iloc[0]]
         higher = [(int(slot), Parent(children)) for slot, *children in steps]
         beyond = "".join(parent.siblings(slot) for slot, parent in higher).encode()
@@ -165,7 +166,7 @@ def folded(leaves: DataFrame, key: str = "doc_id", group: str = "source", leaf:
         found = []
         for at, (name, leaf, digest) in enumerate(zip(nodes["name"], leaves, nodes["claimed"])):
             proof = sha256()
-            for parents in levels:
+            for parents in grown:
                 at, slot = divmod(at, FAN)
                 proof.update(parents[at].siblings(slot).encode())
                 digest = parents[at].replaced(slot, digest)
@@ -178,7 +179,7 @@ def folded(leaves: DataFrame, key: str = "doc_id", group: str = "source", leaf:
             found.append((name, leaf, subroot, root, proof.hexdigest(), ends[digest], ends[digest] == root))
         return pd.DataFrame(found, columns=["name", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified"])
 
-    found = _by_chunk(nodes).cogroup(chunks.groupBy("tree", "place")).applyInPandas(
+    found = _by_chunk(nodes, levels).cogroup(chunks.groupBy("tree", "place")).applyInPandas(
         fold, "name string, leaf string, subroot string, root string, proof_sha256 string, folded_root string, "
               "verified boolean")
     return found.withColumn("name", F.col("name").cast(kind)).withColumnRenamed("name", key)
