@@ -32,6 +32,10 @@ SYMBOLS = 64
 SAMPLE = 4_000
 #: Texts that each language has at least, if there are so many, however many languages there are.
 LEAST = 40
+#: Texts of fewer characters than this are not rejected for the order of their letters.
+SHORT = 100
+#: Proper texts that must show how much doubt they raise before any text is rejected.
+HELD_OUT = 50
 #: Windows convolved together.
 BATCH = 64
 
@@ -41,17 +45,21 @@ SYMBOL[97:123] = SYMBOL[65:91] = np.arange(1, 27)
 SYMBOL[128:] = 32 + np.arange(128) % 32
 
 
-def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' windows as rows of symbols, padded with 0, and the text that each belongs to."""
+def windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start of every text's windows, and the text that each belongs to."""
     sizes = np.diff(offsets)
     step = WINDOW - OVERLAP
     counts = np.where(sizes > 0, np.maximum(-(-(sizes - OVERLAP) // step), 1), 0)
     owner = np.repeat(np.arange(len(sizes)), counts)
-    starts = offsets[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)) * step
+    return offsets[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)) * step, owner
+
+
+def window_symbols(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Windows as rows of symbols, padded with 0 from the end of their text."""
     at = starts[:, None] + np.arange(WINDOW)
-    symbols = np.concatenate([SYMBOL[data], np.zeros(WINDOW, np.uint8)])[np.minimum(at, len(data))]
-    symbols[at >= offsets[owner + 1][:, None]] = 0
-    return symbols, owner
+    symbols = SYMBOL[data[np.minimum(at, len(data) - 1)]]
+    symbols[at >= ends[:, None]] = 0
+    return symbols
 
 
 class Network:
@@ -60,6 +68,7 @@ class Network:
     def __init__(self, languages: list[str], seed: int = 7) -> None:
         rng = np.random.default_rng(seed)
         self.languages = languages
+        self.doubt = 0.0  # a text is of no language only if that is more probable than this
         self.filters = [rng.normal(0, 0.3, (w, SYMBOLS, FILTERS)).astype(np.float32) for w in WIDTHS]
         self.bias = np.zeros(FILTERS * len(WIDTHS), np.float32)
         self.dense = rng.normal(0, 0.1, (FILTERS * len(WIDTHS), len(languages))).astype(np.float32)
@@ -121,40 +130,51 @@ class Network:
                     s += 0.001 * (g * g - s)
                     v -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
 
-    def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The language of each text and its probability, from all of the text."""
+    def chances(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each language for each text, from all of it, and whether the text has a letter."""
         data, offsets = arrays.flat_texts(column)
         tables = self._tables()
         votes = np.zeros((len(column), len(self.languages)))
-        letters = np.zeros(len(column))
-        for first, last in arrays.blocks(offsets):
-            low = offsets[first]
-            symbols, owner = windows(data[low:offsets[last]], offsets[first:last + 1] - low)
-            for begin in range(0, len(owner), BATCH):
-                part, texts = symbols[begin:begin + BATCH], first + owner[begin:begin + BATCH]
-                weight = (part > 0).sum(1)
-                chances = self.probabilities(self.pool(part, tables)[0])
-                np.add.at(votes, texts, np.log(chances + 1e-9) * weight[:, None])
-                np.add.at(letters, texts, weight)
+        letters, latin = np.zeros(len(column)), np.zeros(len(column), bool)
+        starts, owner = windows(offsets)
+        for begin in range(0, len(owner), BATCH):
+            texts = owner[begin:begin + BATCH]
+            part = window_symbols(data, starts[begin:begin + BATCH], offsets[texts + 1])
+            weight = (part > 0).sum(1)
+            chances = self.probabilities(self.pool(part, tables)[0])
+            np.add.at(votes, texts, np.log(chances + 1e-9) * weight[:, None])
+            np.add.at(letters, texts, weight)
+            latin[texts[((part > 0) & (part < 32)).any(1)]] = True
         votes = np.exp((votes - votes.max(1, keepdims=True)) / np.maximum(letters, 1)[:, None])
         votes /= votes.sum(1, keepdims=True)
+        for k in np.flatnonzero(~latin & (letters > 0)).tolist():
+            latin[k] = any(map(str.isalpha, column[k].as_py()))
+        return votes, latin
+
+    def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
+        """The language of each text and its probability."""
+        votes, lettered = self.chances(column)
+        if self.languages[-1] == UNDETERMINED:
+            votes[votes[:, -1] <= self.doubt, -1] = 0
         best = votes.argmax(1)
-        names = [self.languages[k] for k in best]
-        scores = votes[np.arange(len(best)), best]
-        ascii_letters = np.concatenate([[0], np.cumsum(((data | 32) >= 97) & ((data | 32) <= 122))])
-        for k in np.flatnonzero(ascii_letters[offsets[1:]] == ascii_letters[offsets[:-1]]).tolist():
-            if not any(map(str.isalpha, column[k].as_py() or "")):
-                names[k], scores[k] = UNDETERMINED, 0.0
-        return names, scores
+        names = [self.languages[k] if some else UNDETERMINED for k, some in zip(best, lettered)]
+        return names, votes[np.arange(len(best)), best] * lettered
 
 
 def train_network(texts: DataFrame, sample: int = SAMPLE, key: str = "doc_id", text: str = "text",
-                  label: str = "lang", per_text: int = 3) -> Network:
+                  label: str = "lang", per_text: int = 3, rejects: bool = False) -> Network:
     """A network fitted on about ``sample`` of the labelled rows, drawn by a hash of ``key``.
 
     Each language has the same part of them, or all its rows if it has fewer, so none is left out.
-    Rows with a null text, label or key are not learned from.  Without any labelled row the
-    network knows no language and every prediction is undetermined.
+    At most ``per_text`` random windows of a text are learned from, those of over 20 letters; only a
+    language that has no such window is learned from shorter ones.  Rows with a null text, label or
+    key are not learned from.  Without any labelled row the network knows no language and every
+    prediction is undetermined.
+
+    With ``rejects`` the network also learns what is no language, from windows whose bytes are
+    shuffled, and predicts ``und`` for such texts.  A fifth of the drawn rows are held out to see how
+    much doubt a proper text can raise; only greater doubt rejects one.  With fewer than ``HELD_OUT``
+    of them nothing is rejected.
     """
     labelled = texts.where(F.col(text).isNotNull() & F.col(label).isNotNull() & F.col(key).isNotNull())
     labelled = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
@@ -164,20 +184,37 @@ def train_network(texts: DataFrame, sample: int = SAMPLE, key: str = "doc_id", t
         [(x["label"], max(1, x["count"] // part)) for x in counts], "label string, share long")
     drawn = labelled.join(F.broadcast(shares), "label").where(F.pmod(F.xxhash64("key"), "share") == 0).select(
         "text", "label").toPandas().sort_values(["label", "text"])
-    network = Network(sorted(drawn["label"].unique()))
-    if len(drawn):
-        data, offsets = arrays.flat_texts(pa.array(drawn["text"], pa.string()))
-        symbols, owner = windows(data, offsets)
+    languages = sorted(drawn["label"].unique())
+    held_out = drawn[::5]
+    if rejects:
+        drawn = drawn.drop(held_out.index)
+    network = Network(languages + [UNDETERMINED] * (rejects and len(drawn) > 0))
+    data, offsets = arrays.flat_texts(pa.array(drawn["text"], pa.string()))
+    starts, owner = windows(offsets)
+    if len(owner):
+        symbols = np.concatenate([window_symbols(data, starts[k:k + BATCH], offsets[owner[k:k + BATCH] + 1])
+                                  for k in range(0, len(owner), BATCH)])
+        letters = (symbols > 0).sum(1)
+        labels = np.searchsorted(languages, drawn["label"].to_numpy())[owner]
+        long = letters > 20
+        other = ~np.isin(labels, labels[long]) & (letters > 0)
         rng = np.random.default_rng(3)
-        order = rng.permutation(np.flatnonzero((symbols > 0).sum(1) > 20))
+        order = rng.permutation(np.flatnonzero(long | other))
         rank = np.empty(len(order), np.int64)  # of each window among those of its text
         by_text = np.argsort(owner[order], kind="stable")
         sizes = np.bincount(owner[order])
         rank[by_text] = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         order = order[rank < per_text]
-        labels = np.searchsorted(network.languages, drawn["label"].to_numpy())
+        symbols, labels = symbols[order], labels[order]
+        if rejects:
+            noise = rng.permutation(len(symbols))[:len(symbols) // len(languages)]
+            symbols = np.concatenate([symbols, rng.permuted(symbols[noise], axis=1)])
+            labels = np.concatenate([labels, np.full(len(noise), len(languages))])
         if len(order):
-            network.train(symbols[order], labels[owner[order]])
+            network.train(symbols, labels)
+    if rejects and len(drawn):
+        doubts = network.chances(pa.array(held_out["text"], pa.string()))[0][:, -1]
+        network.doubt = float(doubts.max()) if len(held_out) >= HELD_OUT else 1.0
     return network
 
 
@@ -203,13 +240,20 @@ def with_language(texts: DataFrame, network: Network, text: str = "text") -> Dat
     return rest.mapInArrow(predict, schema)
 
 
-def identified(texts: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose text is in some language, learned from the labelled ones among them."""
-    network = train_network(texts)
-    if not network.languages:  # nothing to learn from: any letter counts
-        return texts.where(F.col("text").rlike(r"\p{L}"))
+def identified(texts: DataFrame, short: int = SHORT) -> DataFrame:
+    """The rows of ``texts`` that are written in some language, learned from the labelled ones among them.
+
+    Rejected are texts without a letter (null and empty ones too) and those that look to the network
+    like letters in random order.  Texts of fewer than ``short`` characters are too short for that
+    and stay if they have a letter, as do all with a letter where no row has a label.  Repeated rows
+    are judged alike; an empty table stays empty.
+    """
+    network = train_network(texts, rejects=True)
+    lettered = F.col("text").rlike(r"\p{L}")
+    if not network.languages:
+        return texts.where(lettered)
     found = with_language(texts, network)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*texts.columns)
+    return found.where((F.col("lang_pred") != UNDETERMINED) | (F.char_length("text") < short) & lettered).select(*texts.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "embeddings": "vec_id long, embedding array<float>, label int",
     "benchmark": "item_id long, text string",
+    "labels": "doc_id long, quality int, toxic int",
 }
 
 
