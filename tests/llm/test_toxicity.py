@@ -52,7 +52,7 @@ def test_held_out_texts_and_odd_rows(spark):
     rng = random.Random(3)
     rows = [(k, invented(rng, k % 4 == 0), int(k % 4 == 0)) for k in range(600)]
     table = spark.createDataFrame([*rows, (None, None, 1), (601, "la", None)], "doc_id long, text string, toxic int")
-    network = train_network(table)
+    network = train_network(table, table)
     odd = [(-1, None), (-2, ""), (-3, "%%% ..."), (-4, "mi " * 200_000 + "Grumfoua!"), (-4, "la ne to")]
     fresh = [(k, invented(rng, k % 2 == 0)) for k in range(200)]
     texts = spark.createDataFrame([*odd, *fresh], "doc_id long, text string").selectExpr("*", "'x' as score", "1 as label")
@@ -67,7 +67,7 @@ def test_held_out_texts_and_odd_rows(spark):
 
 def test_nothing_to_learn_or_score(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
-    network = train_network(empty)
+    network = train_network(empty, empty)
     assert with_toxicity(empty, network).count() == 0
     assert network.predict(pa.array(["a", None]), network.cache()).tolist()[1] == 0.5
     assert len(Sample(pa.array([""])).text) == 0

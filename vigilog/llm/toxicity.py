@@ -278,20 +278,23 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int = STEPS, size: int = 1
     return network
 
 
-def train_network(labelled: DataFrame, sample: int = SAMPLE, key: str = "doc_id", text: str = "text",
+def train_network(texts: DataFrame, labels: DataFrame, sample: int = SAMPLE, key: str = "doc_id", text: str = "text",
                   label: str = "toxic", longest: int = LONGEST) -> Network:
-    """A network fitted on about ``sample`` rows with a text and a label of 0 or 1, drawn by a hash of ``key``.
+    """A network fitted on ``texts`` with a label of 0 or 1 in ``labels``, both with ``key``.
 
-    A quarter of them are toxic, or all toxic rows if there are fewer.  Texts of more than ``longest``
-    bytes are not drawn.  Without any row to learn from, every text scores 0.5.
+    About ``sample`` labels are drawn by a hash of ``key``, a quarter of them toxic if there are so many;
+    only their texts are fetched.  Null texts and those of more than ``longest`` bytes are left out.
+    Without any row to learn from, every text scores 0.5.
     """
-    rows = labelled.select(F.xxhash64(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    rows = rows.where(F.col("label").isin(0, 1) & (F.octet_length("text") <= longest))
+    rows = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
     counts = {x["label"]: x["count"] for x in rows.groupBy("label").count().collect()}
     toxic = min(counts.get(1, 0), sample // 4)
-    part = lambda label, wanted: int(10_000 * min(1, wanted / max(counts.get(label, 0), 1)))
-    drawn = rows.where(F.pmod("key", F.lit(10_000)) < F.when(F.col("label") == 1, part(1, toxic)).otherwise(
-        part(0, sample - toxic))).toPandas().sort_values(["label", "text"])
+    share = lambda label, wanted: max(1, counts.get(label, 0) // max(wanted, 1))
+    drawn = rows.where(F.pmod(F.xxhash64("key"), F.when(F.col("label") == 1, share(1, toxic)).otherwise(
+        share(0, sample - toxic))) == 0)
+    drawn = F.broadcast(drawn)  # about ``sample`` rows of a key and a label
+    drawn = texts.select(F.col(key).alias("key"), F.col(text).alias("text")).where(
+        F.octet_length("text") <= longest).join(drawn, "key").select("label", "text").toPandas().sort_values(["label", "text"])
     return train(pa.array(drawn["text"], pa.string()), drawn["label"].to_numpy(np.int64))
 
 
@@ -319,8 +322,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, scored by a network that a third of them never trained."""
     documents = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    network = train_network(documents.where(~held_out).join(labels, "doc_id"))
+    network = train_network(documents, read_table(spark, folder, "labels").where(~held_out))
     found = with_toxicity(documents.select("doc_id", "text"), network)
     return found.select("doc_id", held_out.alias("held_out"), "score",
                         (F.col("score") >= TOXIC).cast("int").alias("predicted"))
