@@ -78,6 +78,13 @@ def epoch_micros(ts: Column) -> Column:
     return _epoch_minute_seconds(ts) * 1000000 + frac
 
 
+def parse_utc_time(text: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss.SSSZ`` to the same wall-clock ``timestamp_ntz``; null if invalid."""
+    whole = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z\z"),
+                   _wall_clock(F.substring(text, 1, 19), "yyyy-MM-dd'T'HH:mm:ss"))
+    return F.timestamp_add("MICROSECOND", F.substring(text, 21, 3).try_cast("int") * 1000, whole)
+
+
 def clock_seconds(text: Column, with_seconds: bool) -> Column:
     """Seconds after midnight of a trimmed ``HH:mm:ss`` (or ``HH:mm``) text; null if invalid.
 

@@ -136,3 +136,24 @@ def running_total(rows: DataFrame, value_col: str, block_cols: list[str],
     out = local.join(sizes, block_cols)
     return out.withColumn(out_col, (F.col("_base") + F.col("_local")).cast("bigint")) \
               .drop("_local", "_base")
+
+
+def joined_runs(points: DataFrame, at_col: str, sums: list[str], bucket_size: int) -> DataFrame:
+    """Maximal runs of consecutive whole numbers: ``first``, ``last`` and the total of each of ``sums``.
+
+    ``points`` holds each number once.  Runs are found within buckets of ``bucket_size`` numbers; only
+    those that touch a border, two a bucket at most, are then joined in one ordered pass.
+    """
+    at, size = F.col(at_col), F.lit(bucket_size)
+    buckets = points.withColumn("_bucket", F.floor(at / size))
+    run = at - F.row_number().over(Window.partitionBy("_bucket").orderBy(at_col))
+    totals = [F.sum(x).alias(x) for x in sums]
+    runs = buckets.withColumn("_run", run).groupBy("_bucket", "_run").agg(
+        F.min(at_col).alias("first"), F.max(at_col).alias("last"), *totals).drop("_bucket", "_run")
+    touches = (F.pmod("first", size) == 0) | (F.pmod("last", size) == size - 1)
+    order = Window.orderBy("first")
+    starts = F.when(F.lag("last").over(order) == F.col("first") - 1, 0).otherwise(1)
+    edges = runs.where(touches).withColumn("_starts", starts).withColumn(
+        "_run", F.sum("_starts").over(order.rowsBetween(_UNB, 0)))
+    edges = edges.groupBy("_run").agg(F.min("first").alias("first"), F.max("last").alias("last"), *totals)
+    return runs.where(~touches).unionByName(edges.drop("_run"))

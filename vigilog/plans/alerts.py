@@ -2,28 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilog.functions.json_text import STRICT, array_elements
 from vigilog.functions.timeparse import epoch_micros, parse_iso_time
 from vigilog.operators.sequence import sequence_numbers
 from vigilog.plans.common import table
 
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def _elements(body: Column) -> Column:
-    """The elements of a body that as a whole is one JSON array, as JSON texts; else null.
-
-    The parser ignores what follows a complete value.  Inside an object and inside an
-    array any such rest is an error, or a further element.
-    """
-    inside = F.from_json(F.concat(F.lit('{"a":'), body, F.lit("}")), "struct<a:array<string>>", STRICT)
-    outer = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<array<string>>", STRICT)
-    return F.when((F.size(outer) == 1) & F.get(outer, 0).isNotNull(), inside.getField("a"))
-
-
 def parse_alert_bodies(posts: DataFrame) -> DataFrame:
     """One row per element of each body that is a JSON array.
 
@@ -31,7 +18,7 @@ def parse_alert_bodies(posts: DataFrame) -> DataFrame:
     ``Cpu_data`` when that is a JSON number; otherwise each is null.  Each
     field is read on its own, so a bad ``Cpu_data`` does not hide the time.
     """
-    arr = posts.withColumn("_arr", _elements(F.col("body")))
+    arr = posts.withColumn("_arr", array_elements(F.col("body")))
     elems = arr.where(F.col("_arr").isNotNull()).select(
         "post_id", "received_at", F.posexplode("_arr").alias("position", "_e"))
     time_text = F.from_json("_e", "struct<time:string>").getField("time")
@@ -42,7 +29,7 @@ def parse_alert_bodies(posts: DataFrame) -> DataFrame:
 
 def invalid_alert_bodies(posts: DataFrame) -> DataFrame:
     """Posts whose body is not a JSON array: ``post_id, received_at, body``."""
-    return posts.where(_elements(F.col("body")).isNull()) \
+    return posts.where(array_elements(F.col("body")).isNull()) \
                 .select("post_id", "received_at", "body")
 
 
