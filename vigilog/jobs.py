@@ -14,10 +14,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from vigilog.plans import access, activity, alerts, attacks, cpu, latency, markets, raw_files, verdicts
+from vigilog.plans import (access, activity, alerts, attacks, cpu, latency, market_files, markets, raw_files,
+                           verdicts)
 from vigilog.session import fresh_dir
-from vigilog.sinks.writers import (append_csv, append_text, batch_path, write_batch_json,
+from vigilog.sinks.writers import (append_csv, append_text, batch_path, read_or_empty, write_batch_json,
                                    write_batch_parquet)
 
 
@@ -111,6 +113,38 @@ def run_cpu_alert_batch(spark: SparkSession, folder: str, history: str, batch_id
     return batch_path(history, batch_id)
 
 
+#: A loaded market file with its quotes; see :func:`load_market_files`.
+LOADED_FILE = T.StructType([
+    T.StructField("response_id", T.LongType()), T.StructField("path", T.StringType()),
+    T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("elements", T.ArrayType(T.StringType()))])
+BROKEN_FILE = T.StructType([
+    T.StructField("response_id", T.LongType()), T.StructField("path", T.StringType()),
+    T.StructField("body", T.StringType())])
+
+
+def load_market_files(deliveries: DataFrame, out: str) -> dict[str, str]:
+    """Add market files that are not loaded yet to ``out/files``, broken deliveries to ``out/quarantine``.
+
+    A loaded file is one row that holds its path and all its coins, so what is recorded as loaded and
+    what was loaded cannot differ: a run that breaks off leaves whole files, and the next run loads the
+    others.  :func:`loaded_quotes` reads the quotes.  One run at a time may write to ``out``.
+    """
+    spark = deliveries.sparkSession
+    paths = {"files": os.path.join(out, "files"), "quarantine": os.path.join(out, "quarantine")}
+    known = read_or_empty(spark, paths["files"], LOADED_FILE).select("path")
+    new = deliveries.join(known, "path", "left_anti")
+    market_files.whole_files(new).select(*LOADED_FILE.names).write.mode("append").parquet(paths["files"])
+    aside = read_or_empty(spark, paths["quarantine"], BROKEN_FILE).select("response_id")
+    market_files.broken_deliveries(deliveries).join(aside, "response_id", "left_anti") \
+        .write.mode("append").parquet(paths["quarantine"])
+    return paths
+
+
+def loaded_quotes(spark: SparkSession, out: str) -> DataFrame:
+    """The quotes of all market files that :func:`load_market_files` has loaded."""
+    return market_files.quotes_in(read_or_empty(spark, os.path.join(out, "files"), LOADED_FILE))
+
+
 def export_cpu_csv(spark: SparkSession, folder: str, out: str) -> str:
     """Append the samples as headed CSV (``Cpu_data,time``) with full timestamps."""
     append_csv(cpu.cpu_metric_csv_export(spark, folder).select("Cpu_data", "time"), out)

@@ -8,7 +8,9 @@ of all lines is scored once and the answer is joined back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigilog.functions import access as A
@@ -124,20 +126,18 @@ def attack_holdout_report(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("f1", f1)
 
 
-def access_payloads(spark: SparkSession, folder: str, with_client: bool = False) -> DataFrame:
+def access_payloads(spark: SparkSession, folder: str, fields: Sequence[Column] = ()) -> DataFrame:
     """Distinct access lines with their decoded text and payload (null when there is none).
 
     Copies are dropped on the raw ``(line_id, value)`` first (a hash
     aggregate), then each line is decoded once.  The decoded row
     comes out of ``inline``, which no filter passes: the one that the inner join in
     :func:`classify_lines` implies would otherwise decode every line again at the scan.
-    ``with_client`` adds the client ``ip`` and the ``day`` of the logged time.
+    ``fields`` are further columns computed from the raw line and its ``file_id``.
     """
-    lines = one_per_line(table(spark, folder, "access_log").select("line_id", "value"))
-    cols = [F.col("line_id"), A.percent_decode(F.col("value")).alias("decoded")]
-    if with_client:
-        cols += [A.client_ip(F.col("value")).alias("ip"),
-                 F.to_date(A.bracket_time(F.col("value"))).alias("day")]
+    kept = ["line_id", "file_id", "value"] if fields else ["line_id", "value"]
+    lines = one_per_line(table(spark, folder, "access_log").select(*kept))
+    cols = [F.col("line_id"), A.percent_decode(F.col("value")).alias("decoded"), *fields]
     return lines.select(F.inline(F.array(F.struct(*cols)))).withColumn(
         "payload", A.extract_payload(F.col("decoded")))
 
@@ -152,8 +152,8 @@ def classify_lines(lines: DataFrame, model: nb.NaiveBayesModel) -> DataFrame:
     return lines.join(scored.select("payload", F.col("predicted").alias("attack_type")), "payload")
 
 
-def classified_access(spark: SparkSession, folder: str, with_client: bool = False) -> DataFrame:
-    return classify_lines(access_payloads(spark, folder, with_client),
+def classified_access(spark: SparkSession, folder: str, fields: Sequence[Column] = ()) -> DataFrame:
+    return classify_lines(access_payloads(spark, folder, fields),
                           fit_attack_model(spark, folder))
 
 
@@ -182,7 +182,8 @@ def new_suspects(spark: SparkSession, folder: str) -> DataFrame:
 
 def attacks_by_client_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Suspect lines per client address, day of the logged time and attack type."""
-    rows = classified_access(spark, folder, with_client=True) \
+    rows = classified_access(spark, folder, [A.client_ip(F.col("value")).alias("ip"),
+                                              F.to_date(A.bracket_time(F.col("value"))).alias("day")]) \
         .select("line_id", "attack_type", "ip", "day")
     rows = rows.where(F.col("day").isNotNull() & (F.col("attack_type") != nb.NORMAL))
     return rows.groupBy("day", "ip", "attack_type").agg(F.count(F.lit(1)).alias("requests"))

@@ -4,7 +4,7 @@
 * CPU and online-user samples are headed CSV with a space after the comma and
   an occasional blank line; leading white space is ignored so a padded number
   still parses.
-* Market snapshots and the labelled training corpus are JSON.
+* Market responses and the labelled training corpus are JSON.
 """
 
 from __future__ import annotations
@@ -26,18 +26,6 @@ CORPUS_SCHEMA = T.StructType([
     T.StructField("text", T.StringType(), True),
     T.StructField("label", T.StringType(), True),
 ])
-QUOTE_JSON_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType(), True),
-    T.StructField("symbol", T.StringType(), True),
-    T.StructField("name", T.StringType(), True),
-    T.StructField("current_price", T.DoubleType(), True),
-    T.StructField("market_cap", T.DoubleType(), True),
-    T.StructField("market_cap_rank", T.IntegerType(), True),
-    T.StructField("total_volume", T.DoubleType(), True),
-    T.StructField("price_change_percentage_24h", T.DoubleType(), True),
-    T.StructField("last_updated", T.StringType(), True),
-])
-
 
 def _with_origin(df: DataFrame) -> DataFrame:
     """Attach the file a row came from and its position within the file split."""
@@ -71,6 +59,14 @@ def scan_labeled_corpus(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CORPUS_SCHEMA).json(path)
 
 
-def scan_market_json(spark: SparkSession, path: str) -> DataFrame:
-    """Landed upstream market snapshots, each file one JSON array of quotes."""
-    return _with_origin(spark.read.schema(QUOTE_JSON_SCHEMA).option("multiLine", True).json(path))
+def scan_market_files(spark: SparkSession, path: str) -> DataFrame:
+    """Upstream market responses as they lie in a folder, in the shape of the table of market files.
+
+    A file counts as asked for and landed when it was last changed; changed again, it is another delivery.
+    """
+    changed = F.timestamp_add("MICROSECOND", F.unix_micros("_metadata.file_modification_time"),
+                              F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    file = F.col("_metadata.file_path")
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64(file, changed, F.col("_metadata.file_size")).alias("response_id"), file.alias("path"),
+        changed.alias("fetched_at"), changed.alias("landed_at"), F.col("value").alias("body"))

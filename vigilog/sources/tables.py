@@ -40,6 +40,7 @@ SCHEMAS: dict[str, T.StructType] = {
                                ("started", _TS), ("ended", _TS)),
     "verdict_posts": _schema(("post_id", _L), ("received_at", _TS), ("prediction", _S)),
     "alert_posts": _schema(("post_id", _L), ("received_at", _TS), ("body", _S)),
+    "market_files": _schema(("response_id", _L), ("path", _S), ("fetched_at", _TS), ("landed_at", _TS), ("body", _S)),
     "raw_files": _schema(("raw_id", _L), ("kind", _S), ("name", _S), ("base_date", _DATE), ("content", _S)),
 }
 
