@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from vigilog import jobs
-from vigilog.plans import raw_files
+from vigilog.plans import access, raw_files
 
 DAY = date(2025, 3, 5)
 REQUEST = '10.0.0.1 - - [05/Mar/2025 10:00:00] "GET /api/cryptos?symbol=abc HTTP/1.1" 200'
@@ -47,19 +47,49 @@ def test_every_line_has_its_state_and_fields(spark, folder):
     assert _rows(raw_files.raw_files_ingest(spark, folder)) == EXPECTED
 
 
-def test_files_of_a_folder_give_the_same_tables(spark, folder, tmp_path):
+@pytest.fixture(params=["128m", "16b"])
+def split_size(spark, request):
+    """Files read whole and in splits of a few bytes."""
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    before = {name: spark.conf.get(name) for name in names}
+    for name in names:
+        spark.conf.set(name, request.param)
+    yield request.param
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_files_of_a_folder_give_the_same_tables(spark, folder, tmp_path, split_size):
     landing = tmp_path / "landing"
     landing.mkdir()
     for _, _, name, _, content in FILES:
         (landing / name).write_bytes(content.encode())
     catalogue = spark.read.parquet(f"{folder}/raw_files.parquet").drop("content")
-    files = raw_files.files_in_folder(spark, str(landing), catalogue)
-    assert _rows(raw_files.typed_lines(files)) == EXPECTED
+    typed = raw_files.typed_folder_lines(spark, str(landing), catalogue)
+    assert _rows(typed) == EXPECTED
+    if split_size == "16b":
+        assert spark.read.text(str(landing)).select("_metadata.file_block_start").distinct().count() > 1
 
-    paths = jobs.ingest_raw_files(files, str(tmp_path / "out"))
+    paths = jobs.ingest_raw_lines(typed, str(tmp_path / "out"))
     read = {kind: spark.read.parquet(path) for kind, path in paths.items()}
     assert {kind: rows.count() for kind, rows in read.items()} == {
         "access": 2, "suspect": 0, "cpu": 4, "online": 2, "quarantine": 5}
     assert read["online"].columns == ["raw_id", "line_no", "ts", "online"]
     assert {tuple(x) for x in read["quarantine"].collect()} == {
         (1, 3, "3,5, 23:59:59"), (1, 4, "7,24:00:00"), (1, 7, "Cpu_data,time"), (2, 3, "9:59,6"), (3, 2, "cut sho")}
+
+
+def test_daily_report(spark, table_folder):
+    late = REQUEST.replace("05/Mar", "06/Mar")
+    files = [*FILES, (6, "access", "a2.txt", None, "\n".join([REQUEST.replace("abc", "ABC"), REQUEST.replace("abc", "zz"), REQUEST.replace("abc", "zz"),
+                                                              REQUEST, late.replace("symbol=abc", "")])),
+             (7, "suspect", "s2.txt", None, f"{REQUEST}\n{REQUEST}\ncut"), (8, "cpu", "c3.txt", DAY, "Cpu_data,time\n2.9,10:00:00\n3,10:00:01\n51,10:00:02")]
+    found = [tuple(x) for x in raw_files.raw_folder_report(spark, table_folder({"raw_files": files})).orderBy("day").collect()]
+    assert found == [(DAY, 5, "abc", 2, 2, 2, 7.0), (date(2025, 3, 6), 1, None, 0, 0, 0, None),
+                     (date(2025, 3, 7), 0, None, 0, 0, 0, None)]
+
+
+def test_most_requested_symbol_of_log_files(spark, tmp_path):
+    (tmp_path / "a.txt").write_text(f"{REQUEST}\n{REQUEST.replace('abc', 'xy')}\n")
+    (tmp_path / "b.txt").write_text(f"{REQUEST.replace('abc', 'xy')}\n\n{REQUEST.replace('symbol=abc', '')}")
+    assert [tuple(x) for x in access.popular_symbol_in_files(spark, str(tmp_path)).collect()] == [("xy", 2)]

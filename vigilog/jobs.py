@@ -50,13 +50,14 @@ def ingest_online_users(spark: SparkSession, folder: str, out: str) -> dict[str,
                                 os.path.join(out, "quarantine"))}
 
 
-def ingest_raw_files(files: DataFrame, out: str) -> dict[str, str]:
-    """Loaded lines of whole raw files to one table per kind; bad lines with their text to ``out/quarantine``.
+def ingest_raw_lines(typed: DataFrame, out: str) -> dict[str, str]:
+    """Loaded lines of raw files to one table per kind; bad lines with their text to ``out/quarantine``.
 
-    The files are parsed once, into the work folder; blank lines are dropped.
+    ``typed`` comes from ``raw_files.typed_lines`` or, for a folder of files of any size, from
+    ``raw_files.typed_folder_lines``.  It is computed once, into the work folder; blank lines are dropped.
     """
-    parsed = _save(raw_files.typed_lines(files), fresh_dir(files.sparkSession, "raw-lines"))
-    lines = files.sparkSession.read.parquet(parsed)
+    parsed = _save(typed, fresh_dir(typed.sparkSession, "raw-lines"))
+    lines = typed.sparkSession.read.parquet(parsed)
     request = ["ts", "ip", "method", "target", "protocol", "status"]
     fields = {"access": request, "suspect": request, "cpu": ["ts", F.col("measure").alias("cpu")],
               "online": ["ts", F.col("measure").cast("bigint").alias("online")]}

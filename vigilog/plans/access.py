@@ -15,6 +15,7 @@ from vigilog.functions.timeparse import epoch_seconds, hour_floor
 from vigilog.operators.sequence import chunk_column, running_max_before, sequence_numbers
 from vigilog.operators.topk import top_k
 from vigilog.plans.common import landed, one_per_line, table
+from vigilog.sources.files import scan_log_text
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +58,12 @@ def popular_symbol(spark: SparkSession, folder: str) -> DataFrame:
     return top_k(counts, [F.desc("requests"), F.asc("symbol")], 1)
 
 
+def popular_symbol_in_files(spark: SparkSession, path: str) -> DataFrame:
+    """The most requested symbol in the access-log files under ``path``, every line counting."""
+    symbols = scan_log_text(spark, path).select(A.extract_symbol(F.col("value")).alias("symbol"))
+    return top_k(count_by_symbol(symbols.where(F.col("symbol") != "")), [F.desc("requests"), F.asc("symbol")], 1)
+
+
 def top_symbols(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` most requested symbols, ranked from 1."""
     counts = symbol_request_counts(spark, folder)
