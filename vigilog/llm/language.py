@@ -33,7 +33,7 @@ SAMPLE = 4_000
 #: Texts that each language has at least, if there are so many, however many languages there are.
 LEAST = 40
 #: Texts of fewer characters than this are not rejected for the order of their letters.
-SHORT = 100
+SHORT = 200
 #: Proper texts that must show how much doubt they raise before any text is rejected.
 HELD_OUT = 50
 #: Windows convolved together.
