@@ -121,11 +121,44 @@ def test_repeated_passages_match_brute_force(spark, frame, texts, monkeypatch, t
     assert any(0 < len(kept) < 2500 for _, kept in expected)
 
 
+def _repeated(texts: list[bytes]) -> list[int]:
+    """Bytes of each text in strings of over 50 whole words, or 400 bytes, that start anywhere else too."""
+    suffixes = sorted((x[k:], n, k) for n, x in enumerate(texts) for k in range(len(x)))
+    covered = [np.zeros(len(x), bool) for x in texts]
+    for (one, n, k), (other, m, j) in zip(suffixes, suffixes[1:]):
+        shared = next((x for x, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
+        for text, at in ((n, k), (m, j)):
+            raw, end = texts[text], at + shared
+            split = sum(0 < x < len(raw) and all(y > 127 or chr(y).isalnum() for y in raw[x - 1:x + 1]) for x in (at, end))
+            if shared >= 400 or len(raw[at:end].split()) - split > 50:
+                covered[text][at:end] = True
+    return [int(x.sum()) for x in covered]
+
+
+@pytest.mark.parametrize("together", [1, repeated_passages.TOGETHER])
+def test_repeated_passages_of_many_words_match_brute_force(spark, monkeypatch, together):
+    monkeypatch.setattr(repeated_passages, "TOGETHER", together)
+    rng, texts = random.Random(3), []
+    shared = [_words(k, count) for k, count in enumerate((49, 50, 51, 52, 55, 70, 160), 200)]
+    shared += [" ".join("ab"[k * k % 7 % 2] + str(k % 10) for k in range(60)), _words(210, 120).replace(" ", "")]
+    for seed in range(16):
+        parts = [_words(300 + seed, rng.randint(0, 40))]
+        for k in range(rng.randint(1, 3)):
+            parts += [rng.choice(shared), _words(400 + 10 * seed + k, rng.randint(0, 30))]
+        texts.append(rng.choice([" ", "(", "x"]).join(parts))
+    texts += [shared[3], shared[3], shared[1], shared[1]]
+    found = repeated_passages.without_repeats(
+        spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    expected = _repeated([x.encode() for x in texts])
+    assert {x.doc_id: x.n_repeated for x in found} == dict(enumerate(expected))
+    assert min(expected) == 0 < max(expected)
+
+
 def test_places_of_a_common_phrase_are_parted():
     phrase, places = b"a phrase that is in very many texts", []
     for seed in range(40):
         raw = _words(seed, 200).encode()[:450] + phrase + _words(seed + 100, 200).encode()[:450]
-        places.append([x[0] for x in repeated_passages.stretches(pa.py_buffer(raw), 450, 7, True, 400)])
+        places.append([x[0] for x in repeated_passages.stretches(pa.py_buffer(raw), 450, 7, True)])
     assert len({x for keys in places for x in keys}) == 80
 
 

@@ -1,11 +1,12 @@
 """Removing passages that occur more than once in a collection, by suffix order.
 
-A passage counts as repeated if some string of ``length`` bytes in it starts
-anywhere else.  Finding them takes the order of all suffixes and the prefixes
-that neighbours share.  To keep this within bounded tasks, texts first meet at
-anchors: in every string of ``length`` bytes the 24 bytes of smallest hash.  Equal
-strings have the same anchor at the same place, so it is enough to order the
-stretches around equal anchors.
+Two kinds count: strings of ``LENGTH`` bytes that start anywhere else, and passages
+of more than ``WORDS`` words.  Finding them takes the order of all suffixes and the
+prefixes that neighbours share.  To keep this within bounded tasks, texts first meet
+at anchors, places that follow from the passage alone: the phrase of smallest hash in
+every row of words, and the 24 bytes of smallest hash in every ``LENGTH`` bytes with few
+words.  Equal passages have the same anchor at the same place, so it is enough to order
+the stretches around equal anchors, once for both kinds.
 
 The order is built column by column: all stretches of a batch, aligned at their
 anchors, gain one symbol each round from the right.  The previous order, stably
@@ -28,15 +29,16 @@ from vigilog.llm.tables import read_table
 from vigilog.session import fresh_dir
 
 LENGTH = 400
-ANCHOR = 24
+#: Passages of more words than this are found too, however short.
+WORDS = 50
+#: The fewest bytes that so many words and one more can have, with the spaces between them.
+PASSAGE = 2 * WORDS + 1
+#: Anchors are so many bytes, or so many words.
+ANCHOR, PHRASE = 24, 4
 #: Stretches that are ordered together; those of one anchor stay together.
 TOGETHER = 4_000
 #: Bytes of stretches that are cut before they are handed on.
 CUT_BYTES = 16 << 20
-#: In a corpus, passages of more words than this are removed, or of LENGTH bytes and more.
-WORDS = 50
-#: The fewest bytes that so many words and one more can have, with the spaces between them.
-PASSAGE = 2 * WORDS + 1
 
 
 def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
@@ -49,66 +51,112 @@ def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
     return choose(values[:-rest], values[rest:]) if rest else values
 
 
-def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors of one text: the smallest in some ``length`` bytes."""
-    places, hashes = [], []
-    block = max(arrays.TEXT_BLOCK, 2 * length)
-    for begin in range(0, max(len(data) - length + 1, 0), block - length + 1):
+def _smallest(hashes: np.ndarray, width: int, wanted: np.ndarray) -> np.ndarray:
+    """Places that have the smallest hash of some ``wanted`` window of ``width`` places."""
+    short = (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    least = np.where(wanted, _sliding(short, width, np.minimum), np.uint32(0))
+    edge = np.zeros(width - 1, np.uint32)
+    return np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == short)
+
+
+def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the anchors of one text.
+
+    The first and last word of a passage may be joined to what surrounds it, so the rows of words
+    in which a phrase is chosen are two words shorter.  ``LENGTH`` bytes that hold no such row for
+    certain, because their words are long, have an anchor of bytes.
+    """
+    places, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    row, block = WORDS - 1, arrays.TEXT_BLOCK
+    for begin in range(0, max(len(data) - LENGTH, 0) + 1, block - LENGTH + 1):
         part = data[begin:begin + block]
-        if len(part) < length:
-            break
-        starts = np.arange(len(part) - ANCHOR + 1)
-        full = arrays.between(arrays.prefix_sums(part), starts, starts + ANCHOR)
-        short = (full >> np.uint64(32)).astype(np.uint32)
-        width = length - ANCHOR + 1
-        least = _sliding(short, width, np.minimum)
-        edge = np.zeros(width - 1, np.uint32)
-        chosen = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == short)
-        places.append(chosen + begin)
-        hashes.append(full[chosen])
-    if not places:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    places, first = np.unique(np.concatenate(places), return_index=True)
-    return places, np.concatenate(hashes)[first].view(np.int64)
-
-
-def stretches(raw: pa.Buffer, place: int, anchor: int, often: bool, length: int) -> Iterator[tuple[int, int, int]]:
-    """Key, start and end of the parts of a text in which strings around an anchor are looked for.
-
-    All strings of ``length`` bytes around an anchor lie in one stretch.  Where very many places have
-    the anchor, they are parted by how far the anchor is from their start.  Those of one part have more
-    than half of their bytes in common, and a hash of these is the key, so equal strings still meet.
+        starts, ends = arrays.runs(arrays.NOT_SPACE[part], np.array([0, len(part)]))
+        sums = None
+        if len(starts) >= row:
+            sums = arrays.prefix_sums(part)
+            phrases = arrays.between(sums, starts[:len(starts) - PHRASE + 1], ends[PHRASE - 1:])
+            chosen = _smallest(phrases, row - PHRASE + 1, ends[row - 1:] - starts[:len(starts) - row + 1] <= LENGTH)
+            places.append(starts[chosen] + begin)
+            hashes.append(phrases[chosen])
+        if len(part) >= LENGTH:
+            before = np.zeros(len(part) + 2, np.int32)
+            before[starts + 1] = 1
+            np.cumsum(before, dtype=np.int32, out=before)  # words that start before each place
+            few = before[LENGTH:-1] - before[1:len(part) - LENGTH + 2] <= row
+            if few.any():
+                sums = arrays.prefix_sums(part) if sums is None else sums
+                at = np.arange(len(part) - ANCHOR + 1)
+                strings = arrays.between(sums, at, at + ANCHOR)
+                chosen = _smallest(strings, LENGTH - ANCHOR + 1, few)
+                places.append(chosen + begin)
+                hashes.append(strings[chosen])
+    found, anchor = np.concatenate(places), np.concatenate(hashes)
+    _, first = np.unique(arrays.mix(found.astype(np.uint64)) + anchor, return_index=True)
+    return found[first], anchor[first].view(np.int64)
+
+
+def stretches(raw: pa.Buffer, place: int, anchor: int, often: bool) -> Iterator[tuple[int, int, int]]:
+    """Key, start and end of the parts of a text in which passages around an anchor are looked for.
+
+    Where very many places have the anchor, they are parted by the bytes beside it.  A passage has
+    ``PASSAGE`` bytes at least, so it holds all bytes of one of the two keys, and equal ones still meet.
     """
-    before, half = length - ANCHOR, (length - ANCHOR) // 2
+    start, end = max(place - LENGTH, 0), min(place + LENGTH, len(raw))
     if not often:
-        yield anchor, max(place - before, 0), min(place + length, len(raw))
+        yield anchor, start, end
         return
-    for side, low, high, start, end in (
-            (b"<", place - half, place + ANCHOR, place - before, place + length - half),
-            (b">", place, place + length - half, place - half, place + length)):
-        start, end = max(start, 0), min(end, len(raw))
-        if low >= 0 and high <= len(raw) and end - start >= length:
-            key = blake2b(raw[low:high].to_pybytes() + side, digest_size=8).digest()
+    before = (PASSAGE - ANCHOR) // 2
+    for side, low, high in ((b"<", place - before, place), (b">", place, place + PASSAGE - before)):
+        if low >= 0 and high <= len(raw):
+            key = blake2b(b"%d%s" % (anchor, side) + raw[low:high].to_pybytes(), digest_size=8).digest()
             yield int.from_bytes(key, "little", signed=True), start, end
 
 
-def repeated_windows(groups: np.ndarray, stretches: list[bytes], before: np.ndarray,
-                     length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """Where each stretch repeats ``length`` bytes of another one of its group.
+#: By symbol (0: outside the text, else the byte and 1): whether it belongs to a word, and whether it is a letter or digit.
+IN_WORD = np.append(False, arrays.NOT_SPACE)
+ALNUM = np.array([False, *(x >= 128 or chr(x).isalnum() for x in range(256))])
+
 
-    ``groups`` ascend; ``before`` is how many bytes of a stretch precede its anchor.  Returns the
-    start and end of the repeated part relative to the anchor; they are equal where there is none.
+def repeated_parts(groups: np.ndarray, stretches: list[bytes], before: np.ndarray,
+                   twice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each stretch repeats a part of another one of its group.
+
+    ``groups`` ascend; ``before`` is how many bytes of a stretch precede its anchor; a stretch that is
+    there ``twice`` repeats itself.  Returns two arrays of starts and ends, relative to the anchor: of the
+    strings of ``LENGTH`` bytes, and of the passages with more than ``WORDS`` whole words that one other
+    stretch shares.  Start and end are equal where there is none.
     """
-    count, left = len(stretches), length - ANCHOR
-    columns = np.zeros((left + length, count), np.int16)  # 0: before or after the text
+    count, width = len(stretches), 2 * LENGTH
+    columns = np.zeros((width, count), np.int16)
     for row, (stretch, ahead) in enumerate(zip(stretches, before.tolist())):
-        begin = left - ahead
+        begin = LENGTH - ahead
         columns[begin:begin + len(stretch), row] = np.frombuffer(stretch, np.uint8)
         columns[begin:begin + len(stretch), row] += 1
+    in_word = IN_WORD[columns]
+    words = np.zeros((width + 1, count), np.int16)  # words that start before each column
+    words[1] = in_word[0]
+    words[2:] = in_word[1:] & ~in_word[:-1]
+    np.cumsum(words, axis=0, dtype=np.int16, out=words)
+    alnum = np.ones((width + 2, count), bool)  # what lies beyond the columns may go on with a word
+    alnum[1:-1] = ALNUM[columns]
+
+    spans = np.zeros((2, 2, count), np.int64)
+    spans[:, 0] = width
+
+    def note(kind: int, which: np.ndarray, start: np.ndarray | int, end: np.ndarray | int) -> None:
+        spans[kind, 0, which] = np.minimum(spans[kind, 0, which], start)
+        spans[kind, 1, which] = np.maximum(spans[kind, 1, which], end)
+
+    def note_passages(which: np.ndarray, start: np.ndarray | int, end: np.ndarray) -> None:
+        whole = words[end, which] - words[start + 1, which] + in_word[start, which]
+        for edge in (start, end):
+            whole = whole - (alnum[edge, which] & alnum[edge + 1, which])
+        some = whole > WORDS
+        note(1, which[some], start[some] if isinstance(start, np.ndarray) else start, end[some])
+
     numbers = np.cumsum(np.diff(groups, prepend=groups[:1]) != 0) * 257
-    order, shared = np.arange(count), np.zeros(count, np.int32)
-    low, high = np.zeros(count, np.int64), np.zeros(count, np.int64)
-    for column in range(left + length - 1, -1, -1):
+    order, shared, reach = np.arange(count), np.zeros(count, np.int32), np.zeros(count, np.int32)
+    for column in range(width - 1, -1, -1):
         symbols = columns[column][order]
         keys = numbers[order] + symbols
         if (keys[1:] < keys[:-1]).any():
@@ -117,65 +165,78 @@ def repeated_windows(groups: np.ndarray, stretches: list[bytes], before: np.ndar
             least = shared[moved]
             jump = np.flatnonzero((np.diff(moved) != 1) & (np.diff(keys) == 0)) + 1
             if len(jump):  # the least prefix shared on the way from one neighbour to the next
-                spans = np.stack([moved[jump - 1] + 1, moved[jump] + 1], 1).ravel()
-                least[jump] = np.minimum.reduceat(np.append(shared, 0), spans)[::2]
+                ways = np.stack([moved[jump - 1] + 1, moved[jump] + 1], 1).ravel()
+                least[jump] = np.minimum.reduceat(np.append(shared, 0), ways)[::2]
             shared = least
         shared = np.where((np.diff(keys, prepend=-1) == 0) & (symbols > 0), shared + 1, 0).astype(np.int32)
-        if column <= left:
-            long = shared >= length
-            found = order[long | np.append(long[1:], False)]
-            high[found] = np.maximum(high[found], column + length)
-            low[found] = column
-    some = high > 0
-    return np.where(some, low - left, 0), np.where(some, high - left, 0)
-
-
-def long_passages(raw: bytes, spans: list[tuple[int, int]], length: int, words: int) -> list[tuple[int, int]]:
-    """The repeated runs of more than ``words`` whole words, or of ``LENGTH`` bytes and more.
-
-    ``spans`` are ascending.  Two of one passage share all but one of ``length`` bytes at least;
-    passages that only touch or overlap a little are counted apart.
-    """
-    def splits_word(at: int) -> bool:
-        return 0 < at < len(raw) and all(x >= 128 or chr(x).isalnum() for x in raw[at - 1:at + 1])
-
+        if column <= LENGTH:
+            most = np.maximum(shared, np.append(shared[1:], 0))
+            found = order[most >= LENGTH]
+            note(0, found, column, column + LENGTH)
+            now = np.empty(count, np.int32)
+            now[order] = column + most
+            # A shared passage starts where the one that starts a byte earlier ends earlier.
+            which = np.flatnonzero((now < reach) & (reach > LENGTH) & (reach - column > PASSAGE))
+            note_passages(which, column + 1, reach[which])
+            reach = now
+    which = np.flatnonzero((reach > LENGTH) & (reach >= PASSAGE))
+    note_passages(which, 0, reach[which])
+    which = np.flatnonzero(twice)
+    starts = LENGTH - before[which]
+    ends = starts + np.fromiter(map(len, stretches), np.int64, count)[which]
+    long = ends - starts >= LENGTH
+    note(0, which[long], starts[long], ends[long])
+    note_passages(which, starts, ends)
+    spans = np.where(spans[:, 1:] > 0, spans - LENGTH, 0)
+    return spans[0], spans[1]
+
+
+def merged(raw: bytes, spans: list[tuple[int, int]], whole_characters: bool = False) -> list[tuple[int, int]]:
+    """The runs of bytes that ``spans`` cover, with ``whole_characters`` widened to the characters they split."""
     runs: list[tuple[int, int]] = []
-    for start, end in spans:
+    for start, end in sorted(spans):
         end = min(end, len(raw))
-        if runs and start + length - 1 <= runs[-1][1]:
+        while whole_characters and start and raw[start] & 0xC0 == 0x80:
+            start -= 1
+        while whole_characters and end < len(raw) and raw[end] & 0xC0 == 0x80:
+            end += 1
+        if runs and start <= runs[-1][1]:
             runs[-1] = runs[-1][0], max(runs[-1][1], end)
         else:
             runs.append((start, end))
-    return [(a, b) for a, b in runs
-            if b - a >= LENGTH or len(raw[a:b].split()) - splits_word(a) - splits_word(b) > words]
+    return runs
+
 
+def without_repeats(spark: SparkSession, texts: DataFrame, key: str = "doc_id", text: str = "text",
+                    passages: bool = False) -> DataFrame:
+    """What is left of each text without the strings of ``LENGTH`` bytes that start anywhere else.
 
-def without_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH, key: str = "doc_id",
-                    text: str = "text", whole_characters: bool = False, words: int = 0) -> DataFrame:
-    """What is left of each text without its repeated passages.
+    Returns ``key``, ``n_bytes``, ``spans`` (the removed runs as ascending start and end bytes), ``kept``
+    (the other bytes) and ``n_repeated`` (bytes in such strings or in repeated passages of more than
+    ``WORDS`` words).  With ``passages``, these passages are removed as well, in whole characters.
 
-    Returns ``key``, ``n_bytes``, ``spans`` (the removed runs as ascending start and end bytes) and
-    ``kept`` (the other bytes).  Both places of a repeated passage lose it, also within one text.  A
-    null or empty text, or one shorter than ``length``, keeps all; of equal texts each one is removed
-    if it has ``length`` bytes; rows with equal or null keys count as texts of their own.  With
-    ``whole_characters``, a character that a removed run would split goes with it.  With ``words``,
-    only the runs that :func:`long_passages` finds are removed.
+    Both places of a repeated passage lose it, also within one text.  A null or empty text keeps all; of
+    equal texts each one is removed if it is long enough; rows with equal or null keys count as texts of
+    their own; an empty table gives an empty one.
     """
     rows = texts.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("row", F.xxhash64("key", "text"))
 
     # Equal texts: one of them stands for all when stretches are compared.
-    small = rows.select("row", F.xxhash64("text").alias("content"), F.octet_length("text").alias("size"))
+    size = F.octet_length("text")
+    words = F.when(size.between(PASSAGE, LENGTH - 1), F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))
+    small = rows.select("row", F.xxhash64("text").alias("content"), size.alias("size"), words.alias("words"))
     folder = fresh_dir(spark, "text-groups")
-    small.where(F.col("size") >= length).groupBy("content", "size").agg(
+    small.where(F.col("size") >= PASSAGE).groupBy("content", "size").agg(
         F.min("row").alias("row"), F.count("*").alias("copies")).write.parquet(folder)
     groups = spark.read.parquet(folder)
-    whole = small.join(groups.where("copies > 1").select("content", "size"), ["content", "size"]).select("row").distinct()
+    whole = small.where((F.col("size") >= LENGTH) | (F.col("words") > WORDS)).join(
+        groups.where("copies > 1").select("content", "size"), ["content", "size"]).select("row", "size").distinct()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = arrays.flat_texts(batch.column(1))
-            found = [anchors(data[a:b], length) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+            found = [anchors(data[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
             counts = np.array([len(x[0]) for x in found])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), counts))),
@@ -206,7 +267,7 @@ def without_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH,
             for k, (row, content) in enumerate(zip(batch.column("row").to_pylist(), batch.column("text"))):
                 raw, places = content.as_buffer(), lists.slice(k, 1).flatten()
                 for place, anchor, often in zip(*(x.to_pylist() for x in places.flatten())):
-                    for key, begin, end in stretches(raw, place, anchor, often, length):
+                    for key, begin, end in stretches(raw, place, anchor, often):
                         found.append((row, place, key, place - begin, raw[begin:end].to_pybytes()))
                         size += end - begin
                     if size >= CUT_BYTES:
@@ -223,17 +284,19 @@ def without_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH,
 
         def spans() -> pa.RecordBatch:
             anchor, before, stretches = zip(*distinct)
-            before = np.array(before, np.int64)
-            low, high = repeated_windows(np.array(anchor), list(stretches), before, length)
             number = np.concatenate(which)
-            sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
-            whole = (np.bincount(number) > 1) & (sizes >= length)
-            low, high = np.where(whole, -before, low)[number], np.where(whole, sizes - before, high)[number]
+            found = repeated_parts(np.array(anchor), list(stretches), np.array(before), np.bincount(number) > 1)
             places = pa.Table.from_batches(where)
-            some, place = high > low, places["place"].to_numpy()
+            row, place = places["row"].to_numpy(), places["place"].to_numpy()
+            columns: list[list[np.ndarray]] = [[], [], [], []]
+            for short, (low, high) in enumerate(found):
+                some = (high > low)[number]
+                for column, values in zip(columns, (row, place + low[number], place + high[number],
+                                                    np.full(len(row), short))):
+                    column.append(values[some])
             return pa.RecordBatch.from_arrays(
-                [pa.array(places["row"].to_numpy()[some]), pa.array((place + low)[some].astype(np.int32)),
-                 pa.array((place + high)[some].astype(np.int32))], ["row", "start", "end"])
+                [pa.array(np.concatenate(x), kind) for x, kind in zip(columns, (
+                    pa.int64(), pa.int32(), pa.int32(), pa.int32()))], ["row", "start", "end", "short"])
 
         for batch in batches:
             numbers, begin = [], 0
@@ -255,57 +318,51 @@ def without_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH,
     parts = dealt.join(places, "row").mapInArrow(
         cut, "row long, place int, anchor long, before int, stretch binary")
     ordered = parts.repartition("anchor").sortWithinPartitions("anchor", "before", "stretch")
-    removed = ordered.mapInArrow(order, "row long, start int, end int").union(
-        whole.select("row", F.lit(0).alias("start"), F.lit((1 << 31) - 1).alias("end")))
-    removed = removed.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    removed = ordered.mapInArrow(order, "row long, start int, end int, short int").union(whole.select(
+        "row", F.lit(0).alias("start"), F.col("size").alias("end"), (F.col("size") < LENGTH).cast("int").alias("short")))
+    removed = removed.groupBy("row").agg(F.collect_set(F.struct("start", "end", "short")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
-                sizes, spans, kept = [], [], []
+                sizes, spans, kept, repeated = [], [], [], []
                 for content, found in zip(part.column("text"), part.column("spans")):
-                    raw = content.as_buffer().to_pybytes()
-                    runs, left, end = [], [], 0
-                    found = sorted((x["start"], x["end"]) for x in found.as_py() or [])
-                    for start, stop in long_passages(raw, found, length, words) if words else found:
-                        stop = min(stop, len(raw))
-                        while whole_characters and start and raw[start] & 0xC0 == 0x80:
-                            start -= 1
-                        while whole_characters and stop < len(raw) and raw[stop] & 0xC0 == 0x80:
-                            stop += 1
-                        if runs and start <= end:
-                            runs[-1]["end"] = end = max(end, stop)
-                        else:
-                            left.append(raw[end:start])
-                            runs.append({"start": start, "end": stop})
-                            end = stop
+                    raw, found = content.as_buffer().to_pybytes(), found.as_py() or []
+                    runs = merged(raw, [(x["start"], x["end"]) for x in found], passages)
+                    repeated.append(sum(end - start for start, end in runs))
+                    if not passages:
+                        runs = merged(raw, [(x["start"], x["end"]) for x in found if not x["short"]])
                     sizes.append(len(raw))
-                    spans.append(runs)
-                    kept.append(b"".join([*left, raw[end:]]))
+                    spans.append([{"start": start, "end": end} for start, end in runs])
+                    kept.append(b"".join(raw[a:b] for a, b in zip(
+                        [0, *(end for _, end in runs)], [*(start for start, _ in runs), len(raw)])))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key"), pa.array(sizes, pa.int64()), pa.array(
                         spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                     pa.array(kept, pa.binary())], ["key", "n_bytes", "spans", "kept"])
+                     pa.array(kept, pa.binary()), pa.array(repeated, pa.int64())],
+                    ["key", "n_bytes", "spans", "kept", "n_repeated"])
 
     kind = rows.schema["key"].dataType.simpleString()
     return dealt.join(removed, "row", "left").mapInArrow(
-        remove, f"key {kind}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary") \
+        remove, f"key {kind}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary, n_repeated long") \
         .withColumnRenamed("key", key)
 
 
 def deduplicated(spark: SparkSession, texts: DataFrame) -> DataFrame:
     """``texts`` (with ``text`` and ``n_chars``) without long repeated passages, and without texts that end empty."""
     others = [x for x in texts.columns if x not in ("text", "n_chars")]
-    found = without_repeats(spark, texts.select(F.struct(*others).alias("others"), "text"), PASSAGE, key="others",
-                            whole_characters=True, words=WORDS)
+    found = without_repeats(spark, texts.select(F.struct(*others).alias("others"), "text"), "others", passages=True)
     found = found.where(F.octet_length("kept") > 0).withColumn("text", F.col("kept").cast("string"))
     return found.select("others.*", "text", F.char_length("text").cast("long").alias("n_chars")).select(*texts.columns)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses when every 400 bytes that occur elsewhere are removed."""
+    """What each document loses when every 400 bytes that occur elsewhere are removed.
+
+    ``n_repeated`` also counts the bytes of shorter passages, of more than 50 words, that occur elsewhere.
+    """
     found = without_repeats(spark, read_table(spark, folder, "documents"))
     return found.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "n_repeated")
