@@ -112,11 +112,6 @@ def stretches(raw: pa.Buffer, place: int, anchor: int, often: bool) -> Iterator[
             yield int.from_bytes(key, "little", signed=True), start, end
 
 
-#: By symbol (0: outside the text, else the byte and 1): whether it belongs to a word, and whether it is a letter or digit.
-IN_WORD = np.append(False, arrays.NOT_SPACE)
-ALNUM = np.array([False, *(x >= 128 or chr(x).isalnum() for x in range(256))])
-
-
 def repeated_parts(groups: np.ndarray, stretches: list[bytes], before: np.ndarray,
                    twice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each stretch repeats a part of another one of its group.
@@ -127,18 +122,21 @@ def repeated_parts(groups: np.ndarray, stretches: list[bytes], before: np.ndarra
     stretch shares.  Start and end are equal where there is none.
     """
     count, width = len(stretches), 2 * LENGTH
-    columns = np.zeros((width, count), np.int16)
-    for row, (stretch, ahead) in enumerate(zip(stretches, before.tolist())):
-        begin = LENGTH - ahead
-        columns[begin:begin + len(stretch), row] = np.frombuffer(stretch, np.uint8)
-        columns[begin:begin + len(stretch), row] += 1
-    in_word = IN_WORD[columns]
+    begins = LENGTH - before
+    sizes = np.fromiter(map(len, stretches), np.int64, count)
+    data = np.frombuffer(b"".join(
+        [bytes(begin) + stretch.ljust(width - begin, b"\0") for begin, stretch in zip(begins.tolist(), stretches)]),
+        np.uint8).reshape(count, width).T.copy()
+    place = np.arange(width)[:, None]
+    inside = (place >= begins) & (place < begins + sizes)
+    columns = (data.astype(np.int16) + 1) * inside  # 0: before or after the text
+    in_word = inside & (data != 32) & ((data < 9) | (data > 13))
     words = np.zeros((width + 1, count), np.int16)  # words that start before each column
     words[1] = in_word[0]
     words[2:] = in_word[1:] & ~in_word[:-1]
     np.cumsum(words, axis=0, dtype=np.int16, out=words)
     alnum = np.ones((width + 2, count), bool)  # what lies beyond the columns may go on with a word
-    alnum[1:-1] = ALNUM[columns]
+    alnum[1:-1] = inside & ((data >= 128) | ((data | 32) - np.uint8(97) < 26) | (data - np.uint8(48) < 10))
 
     spans = np.zeros((2, 2, count), np.int64)
     spans[:, 0] = width
@@ -163,12 +161,13 @@ def repeated_parts(groups: np.ndarray, stretches: list[bytes], before: np.ndarra
             moved = np.argsort(keys, kind="stable")
             keys, order, symbols = keys[moved], order[moved], symbols[moved]
             least = shared[moved]
-            jump = np.flatnonzero((np.diff(moved) != 1) & (np.diff(keys) == 0)) + 1
+            jump = np.flatnonzero((moved[1:] != moved[:-1] + 1) & (keys[1:] == keys[:-1])) + 1
             if len(jump):  # the least prefix shared on the way from one neighbour to the next
                 ways = np.stack([moved[jump - 1] + 1, moved[jump] + 1], 1).ravel()
                 least[jump] = np.minimum.reduceat(np.append(shared, 0), ways)[::2]
             shared = least
-        shared = np.where((np.diff(keys, prepend=-1) == 0) & (symbols > 0), shared + 1, 0).astype(np.int32)
+        same = np.append(False, keys[1:] == keys[:-1])
+        shared = (shared + 1) * (same & (symbols > 0))
         if column <= LENGTH:
             most = np.maximum(shared, np.append(shared[1:], 0))
             found = order[most >= LENGTH]
@@ -182,8 +181,7 @@ def repeated_parts(groups: np.ndarray, stretches: list[bytes], before: np.ndarra
     which = np.flatnonzero((reach > LENGTH) & (reach >= PASSAGE))
     note_passages(which, 0, reach[which])
     which = np.flatnonzero(twice)
-    starts = LENGTH - before[which]
-    ends = starts + np.fromiter(map(len, stretches), np.int64, count)[which]
+    starts, ends = begins[which], (begins + sizes)[which]
     long = ends - starts >= LENGTH
     note(0, which[long], starts[long], ends[long])
     note_passages(which, starts, ends)
