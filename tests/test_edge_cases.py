@@ -97,7 +97,7 @@ def test_naive_bayes_hand_example(spark):
     a, b = "normal_request", "xss"
     train = spark.createDataFrame([(1, "aa aa", a), (2, "aa bb", a), (3, "cc", b)],
                                   "sample_id long, text string, label string")
-    model = nb.fit(train, nb.vocabulary(train))
+    model = nb.from_counts(nb.count_tokens(train, F.lit(True)))
     texts = spark.createDataFrame([(1, "cc"), (2, "zz"), (3, "aa cc")], "k long, text string")
     got = {r.k: r for r in nb.score_texts(texts, model, key_col="k", text_col="text").collect()}
     assert got[1].predicted == b and got[2].predicted == a and got[3].predicted == a

@@ -11,6 +11,9 @@ split; tokens outside it are ignored.  The predicted label is the one with the
 greatest score rounded to 9 places, ties going to the smaller label, so a
 text with no known token gets the largest prior.
 
+All of it follows from one table of counts by token and label, which batches of
+rows can be added to; fitting reads the rows once.
+
 The fitted model is a table with one row per vocabulary token and one weight
 column per label, plus a small table of per-label priors.  Scoring explodes
 each text's tokens, joins them to the weight table on the token and sums per
@@ -66,32 +69,31 @@ def vocabulary(corpus: DataFrame, text_col: str = "text") -> DataFrame:
     return corpus.select(F.explode(tokens(F.col(text_col))).alias("token")).distinct()
 
 
-def fit(train: DataFrame, vocab: DataFrame, *, text_col: str = "text",
-        label_col: str = "label") -> NaiveBayesModel:
-    """Fit on training rows (repeats counting) over the given vocabulary."""
-    # Two one-row aggregates hold every per-label count; each scalar below reads
-    # one column of them, and the identical aggregate is computed once.
-    row_stats = train.agg(F.count(F.lit(1)).alias("n"), *[
-        F.count(F.when(F.col(label_col) == c, 1)).alias(f"n_{c}") for c in LABELS])
-    occurrences = train.select(F.col(label_col).alias("label"),
-                               F.explode(tokens(F.col(text_col))).alias("token"))
-    token_stats = occurrences.agg(*[
-        F.count(F.when(F.col("label") == c, 1)).alias(f"t_{c}") for c in LABELS])
-    n_total = row_stats.select("n").scalar()
-    v_size = vocab.agg(F.count(F.lit(1))).scalar()
-    priors = (train.groupBy(F.col(label_col).alias("label"))
-              .agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("label").isin(LABELS))
-              .withColumn("log_prior", F.log(F.col("n") / n_total)))
-    counts = occurrences.groupBy("token").pivot("label", LABELS).agg(F.count(F.lit(1)))
-    totals = {c: token_stats.select(f"t_{c}").scalar() for c in LABELS}
-    present = {c: row_stats.select(f"n_{c}").scalar() > 0 for c in LABELS}
-    weights = vocab.join(counts, "token", "left").select(
-        "token",
-        *[F.when(present[c], F.log((F.coalesce(F.col(c), F.lit(0)) + 1)
-                                   / (F.coalesce(totals[c], F.lit(0)) + v_size))).alias(_wcol(c))
-          for c in LABELS])
-    return NaiveBayesModel(weights=weights, priors=priors.select("label", "log_prior", "n"))
+def count_tokens(rows: DataFrame, trains: Column, *, text_col: str = "text", label_col: str = "label") -> DataFrame:
+    """Occurrences of each token per label in the rows that train, repeats counting: ``token, n_<label>``.
+
+    The row with a null token counts the training rows themselves.  Tokens of other rows have a
+    row as well, since they belong to the vocabulary.  Works on a table and on a stream.
+    """
+    row_itself = F.array(F.lit(None).cast("string"))
+    found = rows.select(F.when(trains, F.col(label_col)).alias("label"), F.explode(F.concat(
+        row_itself, F.coalesce(tokens(F.col(text_col)), F.array().cast("array<string>")))).alias("token"))
+    return found.groupBy("token").agg(*[F.count(F.when(F.col("label") == c, 1)).alias(f"n_{c}") for c in LABELS])
+
+
+def from_counts(counts: DataFrame) -> NaiveBayesModel:
+    """The model that :func:`count_tokens` amounts to; ``counts`` should be a stored table, as it is read often."""
+    by_label = {c: F.col(f"n_{c}") for c in LABELS}
+    words, rows = counts.where(F.col("token").isNotNull()), counts.where(F.col("token").isNull())
+    totals = words.agg(F.count("*").alias("size"), *[F.sum(n).alias(c) for c, n in by_label.items()])
+    trained = rows.agg(*[F.max(n).alias(c) for c, n in by_label.items()])
+    priors = rows.select(sum(by_label.values()).alias("all"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("label"), n.alias("n")) for c, n in by_label.items()]))).where("n > 0")
+    size = totals.select("size").scalar()
+    weights = words.select("token", *[
+        F.when(trained.select(c).scalar() > 0, F.log((n + 1) / (totals.select(c).scalar() + size))).alias(_wcol(c))
+        for c, n in by_label.items()])
+    return NaiveBayesModel(weights, priors.select("label", F.log(F.col("n") / F.col("all")).alias("log_prior"), "n"))
 
 
 def score_texts(texts: DataFrame, model: NaiveBayesModel, *, key_col: str,

@@ -18,15 +18,20 @@ from vigilog.functions.split import is_train
 from vigilog.functions.text import tokens
 from vigilog.operators import naive_bayes as nb
 from vigilog.plans.common import one_per_line, table
+from vigilog.session import fresh_dir
 
 SPLIT_SEED = 42
 TRAIN_PERCENT = 80
 
 
+def labelled(rows: DataFrame) -> DataFrame:
+    """The rows with a known label."""
+    return rows.where(F.col("label").isin(nb.LABELS))
+
+
 def corpus(spark: SparkSession, folder: str) -> DataFrame:
     """All labelled training rows with a known label, repeats kept (they weigh in training)."""
-    rows = table(spark, folder, "payload_corpus")
-    return rows.where(F.col("label").isin(nb.LABELS))
+    return labelled(table(spark, folder, "payload_corpus"))
 
 
 def corpus_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,10 +74,16 @@ def payload_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     return occ.groupBy("sample_id", "token").agg(F.count(F.lit(1)).alias("n"))
 
 
+def corpus_counts(rows: DataFrame) -> DataFrame:
+    """Token counts of the labelled rows on the training side of the split, vocabulary from all of them."""
+    return nb.count_tokens(_with_split(labelled(rows)), F.col("is_train"))
+
+
 def fit_attack_model(spark: SparkSession, folder: str) -> nb.NaiveBayesModel:
-    """Fit the classifier on the training side of the split, vocabulary from the whole corpus."""
-    rows = _with_split(corpus(spark, folder))
-    return nb.fit(rows.where("is_train"), nb.vocabulary(rows))
+    """Fit the classifier from one stored table of counts, for which the corpus is read once."""
+    counts, stored = corpus_counts(table(spark, folder, "payload_corpus")), fresh_dir(spark, "attack-counts")
+    counts.write.parquet(stored)
+    return nb.from_counts(spark.read.schema(counts.schema).parquet(stored))
 
 
 def attack_model(spark: SparkSession, folder: str) -> DataFrame:
