@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -154,6 +155,23 @@ def test_repeated_passages_of_many_words_match_brute_force(spark, monkeypatch, t
     assert min(expected) == 0 < max(expected)
 
 
+def test_memory_of_ordering_stays_small_when_very_many_texts_share_an_anchor():
+    rng, count, block = np.random.default_rng(5), 12_000, 1_000
+    shared = _words(1, 60).encode()[:120]
+    tracemalloc.start()
+    together = repeated_passages.Stretches()
+    for first in range(0, count, block):
+        noise = rng.integers(97, 123, (block, 680), np.uint8)
+        found = [x[:400].tobytes() + shared + x[400:].tobytes() for x in noise]
+        together.add((7,) * block, (400,) * block, tuple(found))
+    tracemalloc.reset_peak()
+    exact, _ = repeated_passages.repeated_parts(together, np.arange(count) < 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (exact[1] > exact[0]).sum() == 2
+    assert peak < 4_000 * count  # the aligned bytes of a stretch and their word counts take 6,400 bytes
+
+
 def test_places_of_a_common_phrase_are_parted():
     phrase, places = b"a phrase that is in very many texts", []
     for seed in range(40):

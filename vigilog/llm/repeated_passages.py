@@ -16,8 +16,10 @@ previous ones.  Batches come from Spark's sorted shuffle files, one after anothe
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from hashlib import blake2b
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +39,14 @@ PASSAGE = 2 * WORDS + 1
 ANCHOR, PHRASE = 24, 4
 #: Stretches that are ordered together; those of one anchor stay together.
 TOGETHER = 4_000
+#: Columns of stretches that are aligned at their anchors.
+WIDTH = 2 * LENGTH
 #: Bytes of stretches that are cut before they are handed on.
 CUT_BYTES = 16 << 20
+#: Bytes of stretches, and of their places, that are held in memory before a file takes them.
+SPOOLED = 16 << 20
+#: A place of an anchor as it is kept, and how many are handled at a time.
+PLACE, PLACES = np.dtype([("row", "<i8"), ("place", "<i4"), ("which", "<i4")]), 100_000
 
 
 def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
@@ -112,50 +120,113 @@ def stretches(raw: pa.Buffer, place: int, anchor: int, often: bool) -> Iterator[
             yield int.from_bytes(key, "little", signed=True), start, end
 
 
-def repeated_parts(groups: np.ndarray, stretches: list[bytes], before: np.ndarray,
-                   twice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each stretch repeats a part of another one of its group.
+class Stretches:
+    """Distinct stretches around anchors, column by column, and the places that have them.
 
-    ``groups`` ascend; ``before`` is how many bytes of a stretch precede its anchor; a stretch that is
-    there ``twice`` repeats itself.  Returns two arrays of starts and ends, relative to the anchor: of the
-    strings of ``LENGTH`` bytes, and of the passages with more than ``WORDS`` whole words that one other
-    stretch shares.  Start and end are equal where there is none.
+    Both go to temporary files once they are many, so memory holds a few numbers for each distinct
+    stretch, however many texts share an anchor.
     """
-    count, width = len(stretches), 2 * LENGTH
-    begins = LENGTH - before
-    sizes = np.fromiter(map(len, stretches), np.int64, count)
-    data = np.frombuffer(b"".join(
-        [bytes(begin) + stretch.ljust(width - begin, b"\0") for begin, stretch in zip(begins.tolist(), stretches)]),
-        np.uint8).reshape(count, width).T.copy()
-    place = np.arange(width)[:, None]
-    inside = (place >= begins) & (place < begins + sizes)
-    columns = (data.astype(np.int16) + 1) * inside  # 0: before or after the text
+
+    def __init__(self) -> None:
+        self._columns, self._places = SpooledTemporaryFile(SPOOLED), SpooledTemporaryFile(SPOOLED)
+        self._firsts = [0]  # numbers of the first stretch of each block, and of the next one
+        self._anchors, self._begins, self._ends = [], [], []
+
+    def __len__(self) -> int:
+        return self._firsts[-1]
+
+    def add(self, anchors: tuple[int, ...], before: tuple[int, ...], stretches: tuple[bytes, ...]) -> None:
+        """A block of stretches, each with its anchor and how many of its bytes precede that; anchors ascend."""
+        begins = LENGTH - np.array(before, np.int32)
+        self._anchors.append(np.array(anchors, np.int64))
+        self._begins.append(begins)
+        self._ends.append(begins + np.fromiter(map(len, stretches), np.int32, len(stretches)))
+        rows = [bytes(begin) + stretch.ljust(WIDTH - begin, b"\0") for begin, stretch in zip(begins.tolist(), stretches)]
+        self._columns.seek(0, os.SEEK_END)
+        self._columns.write(np.frombuffer(b"".join(rows), np.uint8).reshape(-1, WIDTH).T.tobytes())
+        self._firsts.append(len(self) + len(rows))
+
+    def add_places(self, row: np.ndarray, place: np.ndarray, which: np.ndarray) -> None:
+        """Places of texts (``row``) at which anchors lie, and the numbers of their stretches."""
+        found = np.empty(len(row), PLACE)
+        found["row"], found["place"], found["which"] = row, place, which
+        self._places.write(found.tobytes())
+
+    def places(self) -> Iterator[np.ndarray]:
+        self._places.seek(0)
+        while found := self._places.read(PLACE.itemsize * PLACES):
+            yield np.frombuffer(found, PLACE)
+
+    def outline(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The anchor of each stretch, its first column and the one after its last."""
+        return np.concatenate(self._anchors), np.concatenate(self._begins), np.concatenate(self._ends)
+
+    def column(self, place: int) -> np.ndarray:
+        parts = []
+        for first, last in zip(self._firsts, self._firsts[1:]):
+            self._columns.seek(first * WIDTH + place * (last - first))
+            parts.append(self._columns.read(last - first))
+        return np.frombuffer(b"".join(parts), np.uint8)
+
+    def blocks(self) -> Iterator[tuple[int, int, np.ndarray]]:
+        """First and next number of each block, and all its columns."""
+        for first, last in zip(self._firsts, self._firsts[1:]):
+            self._columns.seek(first * WIDTH)
+            yield first, last, np.frombuffer(self._columns.read((last - first) * WIDTH), np.uint8).reshape(WIDTH, -1)
+
+
+def whole_words(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, which: np.ndarray, start: np.ndarray,
+                end: np.ndarray) -> np.ndarray:
+    """How many whole words lie between two columns of stretches; ``data`` has a row for each column."""
+    place = np.arange(WIDTH, dtype=np.int32)[:, None]
+    inside = (place >= begins) & (place < ends)
     in_word = inside & (data != 32) & ((data < 9) | (data > 13))
-    words = np.zeros((width + 1, count), np.int16)  # words that start before each column
+    words = np.zeros((WIDTH + 1, data.shape[1]), np.int16)  # words that start before each column
     words[1] = in_word[0]
     words[2:] = in_word[1:] & ~in_word[:-1]
     np.cumsum(words, axis=0, dtype=np.int16, out=words)
-    alnum = np.ones((width + 2, count), bool)  # what lies beyond the columns may go on with a word
+    alnum = np.ones((WIDTH + 2, data.shape[1]), bool)  # what lies beyond the columns may go on with a word
     alnum[1:-1] = inside & ((data >= 128) | ((data | 32) - np.uint8(97) < 26) | (data - np.uint8(48) < 10))
+    whole = words[end, which] - words[start + 1, which] + in_word[start, which]
+    for edge in (start, end):
+        whole = whole - (alnum[edge, which] & alnum[edge + 1, which])
+    return whole
 
-    spans = np.zeros((2, 2, count), np.int64)
-    spans[:, 0] = width
 
-    def note(kind: int, which: np.ndarray, start: np.ndarray | int, end: np.ndarray | int) -> None:
-        spans[kind, 0, which] = np.minimum(spans[kind, 0, which], start)
-        spans[kind, 1, which] = np.maximum(spans[kind, 1, which], end)
+def repeated_parts(stretches: Stretches, twice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each stretch repeats a part of another one of its anchor.
 
-    def note_passages(which: np.ndarray, start: np.ndarray | int, end: np.ndarray) -> None:
-        whole = words[end, which] - words[start + 1, which] + in_word[start, which]
-        for edge in (start, end):
-            whole = whole - (alnum[edge, which] & alnum[edge + 1, which])
-        some = whole > WORDS
-        note(1, which[some], start[some] if isinstance(start, np.ndarray) else start, end[some])
+    A stretch that is there ``twice`` repeats itself.  Returns two arrays of starts and ends, relative to
+    the anchor: of the strings of ``LENGTH`` bytes, and of the passages with more than ``WORDS`` whole
+    words that one other stretch shares.  Start and end are equal where there is none.
+    """
+    count = len(stretches)
+    groups, begins, ends = stretches.outline()
+    spans = np.zeros((2, 2, count), np.int32)
+    spans[:, 0] = WIDTH
+    passages: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def note(kind: int, which: np.ndarray, start: np.ndarray | int, end: np.ndarray | int) -> None:
+        np.minimum.at(spans[kind, 0], which, start)
+        np.maximum.at(spans[kind, 1], which, end)
+
+    def note_passages() -> None:
+        """Notes those of the shared ``passages`` that have enough words."""
+        which, start, end = (np.concatenate(x) for x in zip(*passages))
+        passages.clear()
+        for first, last, data in stretches.blocks():
+            here = np.flatnonzero((which >= first) & (which < last))
+            if len(here):
+                whole = whole_words(data, begins[first:last], ends[first:last], which[here] - first, start[here], end[here])
+                here = here[whole > WORDS]
+                note(1, which[here], start[here], end[here])
 
     numbers = np.cumsum(np.diff(groups, prepend=groups[:1]) != 0) * 257
     order, shared, reach = np.arange(count), np.zeros(count, np.int32), np.zeros(count, np.int32)
-    for column in range(width - 1, -1, -1):
-        symbols = columns[column][order]
+    waiting = 0
+    for column in range(WIDTH - 1, -1, -1):
+        # 0: before or after the text
+        symbols = ((stretches.column(column).astype(np.int16) + 1) * ((column >= begins) & (column < ends)))[order]
         keys = numbers[order] + symbols
         if (keys[1:] < keys[:-1]).any():
             moved = np.argsort(keys, kind="stable")
@@ -171,20 +242,25 @@ def repeated_parts(groups: np.ndarray, stretches: list[bytes], before: np.ndarra
         if column <= LENGTH:
             most = np.maximum(shared, np.append(shared[1:], 0))
             found = order[most >= LENGTH]
-            note(0, found, column, column + LENGTH)
+            spans[0, 0, found] = column
+            spans[0, 1, found] = np.maximum(spans[0, 1, found], column + LENGTH)
             now = np.empty(count, np.int32)
             now[order] = column + most
             # A shared passage starts where the one that starts a byte earlier ends earlier.
             which = np.flatnonzero((now < reach) & (reach > LENGTH) & (reach - column > PASSAGE))
-            note_passages(which, column + 1, reach[which])
+            passages.append((which, np.full(len(which), column + 1), reach[which]))
+            waiting += len(which)
+            if waiting > max(count, PLACES):
+                note_passages()
+                waiting = 0
             reach = now
     which = np.flatnonzero((reach > LENGTH) & (reach >= PASSAGE))
-    note_passages(which, 0, reach[which])
+    passages.append((which, np.zeros(len(which), np.int64), reach[which]))
     which = np.flatnonzero(twice)
-    starts, ends = begins[which], (begins + sizes)[which]
-    long = ends - starts >= LENGTH
-    note(0, which[long], starts[long], ends[long])
-    note_passages(which, starts, ends)
+    passages.append((which, begins[which], ends[which]))
+    note_passages()
+    which = which[ends[which] - begins[which] >= LENGTH]
+    note(0, which, begins[which], ends[which])
     spans = np.where(spans[:, 1:] > 0, spans - LENGTH, 0)
     return spans[0], spans[1]
 
@@ -276,41 +352,39 @@ def without_repeats(spark: SparkSession, texts: DataFrame, key: str = "doc_id",
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Equal stretches come one after another; each is kept once, with all its places.
-        distinct: list[tuple[int, int, bytes]] = []
-        which: list[np.ndarray] = []
-        where: list[pa.RecordBatch] = []
-
-        def spans() -> pa.RecordBatch:
-            anchor, before, stretches = zip(*distinct)
-            number = np.concatenate(which)
-            found = repeated_parts(np.array(anchor), list(stretches), np.array(before), np.bincount(number) > 1)
-            places = pa.Table.from_batches(where)
-            row, place = places["row"].to_numpy(), places["place"].to_numpy()
-            columns: list[list[np.ndarray]] = [[], [], [], []]
-            for short, (low, high) in enumerate(found):
-                some = (high > low)[number]
-                for column, values in zip(columns, (row, place + low[number], place + high[number],
-                                                    np.full(len(row), short))):
-                    column.append(values[some])
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(x), kind) for x, kind in zip(columns, (
-                    pa.int64(), pa.int32(), pa.int32(), pa.int32()))], ["row", "start", "end", "short"])
+        together, distinct, copies = Stretches(), [], []
+
+        def spans() -> Iterator[pa.RecordBatch]:
+            together.add(*zip(*distinct))
+            found = repeated_parts(together, np.array(copies) > 1)
+            for places in together.places():
+                for short, (low, high) in enumerate(found):
+                    some = places[(high > low)[places["which"]]]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(some["row"]), pa.array(some["place"] + low[some["which"]], pa.int32()),
+                         pa.array(some["place"] + high[some["which"]], pa.int32()),
+                         pa.array(np.full(len(some), short, np.int32))], ["row", "start", "end", "short"])
 
         for batch in batches:
             numbers, begin = [], 0
+            row, place = batch.column("row").to_numpy(), batch.column("place").to_numpy()
             for k, found in enumerate(zip(*(batch.column(x).to_pylist() for x in ("anchor", "before", "stretch")))):
                 if not distinct or found != distinct[-1]:
-                    if len(distinct) >= TOGETHER and found[0] != distinct[-1][0]:
-                        which.append(np.array(numbers, np.int64))
-                        where.append(batch.select(["row", "place"]).slice(begin, k - begin))
-                        yield spans()
-                        distinct, which, where, numbers, begin = [], [], [], [], k
+                    if distinct and found[0] == distinct[-1][0]:
+                        if len(distinct) >= TOGETHER:
+                            together.add(*zip(*distinct))
+                            distinct = []
+                    elif len(together) + len(distinct) >= TOGETHER:
+                        together.add_places(row[begin:k], place[begin:k], np.array(numbers, np.int32))
+                        yield from spans()
+                        together, distinct, copies, numbers, begin = Stretches(), [], [], [], k
                     distinct.append(found)
-                numbers.append(len(distinct) - 1)
-            which.append(np.array(numbers, np.int64))
-            where.append(batch.select(["row", "place"]).slice(begin))
+                    copies.append(0)
+                copies[-1] += 1
+                numbers.append(len(copies) - 1)
+            together.add_places(row[begin:], place[begin:], np.array(numbers, np.int32))
         if distinct:
-            yield spans()
+            yield from spans()
 
     dealt = rows.repartition("row")  # one shuffle of the texts serves both joins
     parts = dealt.join(places, "row").mapInArrow(
