@@ -42,7 +42,7 @@ TOGETHER = 4_000
 #: Columns of stretches that are aligned at their anchors.
 WIDTH = 2 * LENGTH
 #: Bytes of stretches that are cut before they are handed on.
-CUT_BYTES = 16 << 20
+CUT_BYTES = 4 << 20
 #: Bytes of stretches, and of their places, that are held in memory before a file takes them.
 SPOOLED = 16 << 20
 #: A place of an anchor as it is kept, and how many are handled at a time.
