@@ -13,7 +13,7 @@ from vigilog.operators import naive_bayes as nb
 from vigilog.plans.attacks import corpus_counts
 from vigilog.sinks.writers import batch_path, read_batches, write_batch_parquet
 from vigilog.sources.tables import SCHEMAS
-from vigilog.streaming.sources import stream_landed_rows
+from vigilog.streaming.sources import start_stream, stream_landed_rows
 
 WEIGHT_SCHEMA = T.StructType([T.StructField("label", T.StringType()), T.StructField("token", T.StringType()),
                               T.StructField("log_weight", T.DoubleType())])
@@ -36,9 +36,9 @@ def attack_model_stream(spark: SparkSession, landing: str, out: str, checkpoint:
         stored = spark.read.schema(batch.schema).parquet(batch_path(folder, batch_id))
         write_batch_parquet(nb.from_counts(stored).long_form(), os.path.join(out, "weights"), batch_id)
 
-    return (counts.writeStream.queryName("attack_model_stream").outputMode("complete")
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "1 minute"}))
-            .foreachBatch(handle).start())
+    return start_stream(spark, counts.writeStream.queryName("attack_model_stream").outputMode("complete")
+                        .option("checkpointLocation", checkpoint)
+                        .trigger(**(trigger or {"processingTime": "1 minute"})).foreachBatch(handle))
 
 
 def published_weights(spark: SparkSession, out: str) -> DataFrame:
