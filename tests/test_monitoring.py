@@ -109,3 +109,20 @@ def test_attack_stream_watermark_and_restart(spark, tmp_path):
     land(2, "20/Mar", "03/Mar", "30/Feb")  # a copy, a line that is too late, one without a valid time
     assert run() == ["20/Mar", "30/Feb", "31/Feb"]
     assert run() == ["20/Mar", "30/Feb", "31/Feb"]
+
+
+def test_attack_stream_knows_earlier_suspects_without_reading_them(spark, tmp_path):
+    corpus = write_tables(spark, str(tmp_path / "corpus"), {"payload_corpus": [  # made up for the test
+        *((k, "<script>alert(1)</script>", "xss") for k in range(40)),
+        *((k, f"coin {k}", "normal_request") for k in range(40, 80))]})
+    model, landing, out = attacks.fit_attack_model(spark, corpus), str(tmp_path / "landing"), tmp_path / "out"
+    for number in (1, 2):
+        rows = [(number * 10 + k, number, k, _line("10:00:00", f"%3Cscript%3Ealert(1)%3C/script%3E{k}"))
+                for k in range(number)]
+        spark.createDataFrame(rows, jobs.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        jobs.attack_alert_stream(spark, landing, model, str(out), str(tmp_path / "state"),
+                                 trigger={"availableNow": True}).awaitTermination()
+        found = spark.read.parquet(str(out / "suspects" / f"batch_id={number - 1}")).collect()
+        assert [x.decoded.count(f"script>{number - 1} ") for x in found] == [1]
+        # Deliberately unreadable from now on.
+        (out / "suspects" / f"batch_id={number - 1}" / "part-broken.parquet").write_text("not a table")
