@@ -47,3 +47,15 @@ def test_one_long_text_like_its_parts():
     data = np.frombuffer(text.encode(), np.uint8)
     starts, owner = language.windows(np.array([0, len(data)]))
     assert starts[0] == 0 and starts[-1] + language.WINDOW >= len(data) and set(owner) == {0}
+
+
+def test_learns_from_every_labelled_text(spark):
+    # One in 40 texts of yy is written like xx but for one syllable; a few drawn texts would hardly hold any.
+    rng = random.Random(8)
+    odd = lambda: " ".join(x + "qj" for x in invented(rng, "xx", 60).split())
+    rows = [(k, invented(rng, "xx", 60), "xx") if k % 2 else (k, odd() if k % 80 == 0 else invented(rng, "yy", 60), "yy")
+            for k in range(8_000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    network = language.train_network(texts, sample=80)
+    names, _ = network.predict(pa.array([odd() for _ in range(50)] + [invented(rng, "xx", 60) for _ in range(50)]))
+    assert names[:50].count("yy") >= 48 and names[50:].count("xx") >= 48

@@ -5,15 +5,18 @@ slide over a window, each keeps its greatest response, and a softmax layer turns
 these into one probability for each language.  A document's prediction weighs all
 its windows by the letters in them.
 
-The network is trained in numpy on a bounded sample of labelled texts and applied
-to Arrow batches of whole texts.
+The network learns from every labelled text.  Its first steps are taken on a few of
+them; from there each part of all texts trains a network of its own, and the mean of
+these is the result.  It is applied to Arrow batches of whole texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +31,10 @@ OVERLAP = 3
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 SYMBOLS = 64
-#: Labelled texts that a network is trained on, about this many, in equal parts for each language.
+#: Labelled texts that the first steps are taken on, about this many, in equal parts for each language.
 SAMPLE = 4_000
+#: Texts that one network of many learns from, about.
+TOGETHER = 8_000
 #: Texts that each language has at least, if there are so many, however many languages there are.
 LEAST = 40
 #: Texts of fewer characters than this are not rejected for the order of their letters.
@@ -38,6 +43,8 @@ SHORT = 200
 HELD_OUT = 50
 #: Windows convolved together.
 BATCH = 64
+#: Windows that are shuffled together when all texts are learned from.
+WINDOWS = 2_048
 
 #: Letters 1 to 26 without case, high bytes by their low five bits, the rest 0.
 SYMBOL = np.zeros(256, np.uint8)
@@ -73,6 +80,22 @@ class Network:
         self.bias = np.zeros(FILTERS * len(WIDTHS), np.float32)
         self.dense = rng.normal(0, 0.1, (FILTERS * len(WIDTHS), len(languages))).astype(np.float32)
         self.offset = np.zeros(len(languages), np.float32)
+        self._steps = 0
+        self._means, self._squares = ([np.zeros_like(v) for v in self._values()] for _ in range(2))
+
+    def _values(self) -> list[np.ndarray]:
+        """The arrays that are learned."""
+        return [*self.filters, self.bias, self.dense, self.offset]
+
+    def learned(self) -> np.ndarray:
+        """All that was learned, as one row of numbers."""
+        return np.concatenate([v.ravel() for v in self._values()])
+
+    def take(self, learned: np.ndarray) -> None:
+        """Replace what was learned by such a row."""
+        values = self._values()
+        for v, part in zip(values, np.split(learned, np.cumsum([v.size for v in values])[:-1])):
+            v[...] = part.reshape(v.shape)
 
     def _tables(self) -> tuple[np.ndarray, np.ndarray]:
         """Responses by byte pair: of all filters to their first pair, of the wider ones to what follows."""
@@ -97,14 +120,16 @@ class Network:
         return scores / scores.sum(1, keepdims=True)
 
     def train(self, symbols: np.ndarray, labels: np.ndarray, epochs: int = 12, rate: float = 0.004,
-              seed: int = 11) -> None:
-        """Adam steps on the cross entropy; languages weigh alike however often they occur."""
+              seed: int = 11, weights: np.ndarray | None = None) -> None:
+        """Adam steps on the cross entropy, which go on from those of earlier calls.
+
+        Without ``weights`` for the languages, these weigh alike however often they occur here.
+        """
         rng = np.random.default_rng(seed)
-        weight = len(labels) / np.maximum(np.bincount(labels, minlength=len(self.languages)), 1)
-        weight = (weight / len(self.languages)).astype(np.float32)[labels]
-        values = [*self.filters, self.bias, self.dense, self.offset]
-        means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-        step, columns = 0, np.arange(FILTERS)
+        if weights is None:
+            weights = len(labels) / np.maximum(np.bincount(labels, minlength=len(self.languages)), 1) / len(self.languages)
+        weight = weights.astype(np.float32)[labels]
+        columns = np.arange(FILTERS)
         for _ in range(epochs):
             order = rng.permutation(len(labels))
             for begin in range(0, len(order), BATCH):
@@ -123,12 +148,12 @@ class Network:
                         seen = symbols[rows[:, None], place[:, mine] + shift]
                         np.add.at(slope[shift], (seen, columns), back[:, mine])
                     slopes.append(slope)
-                step += 1
-                for v, g, m, s in zip(values, [*slopes, back.sum(0), active.T @ error, error.sum(0)],
-                                      means, squares):
+                self._steps += 1
+                for v, g, m, s in zip(self._values(), [*slopes, back.sum(0), active.T @ error, error.sum(0)],
+                                      self._means, self._squares):
                     m += 0.1 * (g - m)
                     s += 0.001 * (g * g - s)
-                    v -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
+                    v -= rate * (m / (1 - 0.9 ** self._steps)) / (np.sqrt(s / (1 - 0.999 ** self._steps)) + 1e-8)
 
     def chances(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each language for each text, from all of it, and whether the text has a letter."""
@@ -161,60 +186,119 @@ class Network:
         return names, votes[np.arange(len(best)), best] * lettered
 
 
+def first_steps(network: Network, drawn: pd.DataFrame, languages: list[str], per_text: int, rejects: bool) -> None:
+    """Train a new network on a few texts, with at most ``per_text`` random windows of each."""
+    data, offsets = arrays.flat_texts(pa.array(drawn["text"], pa.string()))
+    starts, owner = windows(offsets)
+    if not len(owner):
+        return
+    symbols = np.concatenate([window_symbols(data, starts[k:k + BATCH], offsets[owner[k:k + BATCH] + 1])
+                              for k in range(0, len(owner), BATCH)])
+    letters = (symbols > 0).sum(1)
+    labels = np.searchsorted(languages, drawn["label"].to_numpy())[owner]
+    long = letters > 20
+    other = ~np.isin(labels, labels[long]) & (letters > 0)
+    rng = np.random.default_rng(3)
+    order = rng.permutation(np.flatnonzero(long | other))
+    rank = np.empty(len(order), np.int64)  # of each window among those of its text
+    by_text = np.argsort(owner[order], kind="stable")
+    sizes = np.bincount(owner[order])
+    rank[by_text] = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order = order[rank < per_text]
+    if len(order):
+        network.train(*with_noise(symbols[order], labels[order], len(languages), rng) if rejects
+                      else (symbols[order], labels[order]))
+
+
+def with_noise(symbols: np.ndarray, labels: np.ndarray, languages: int,
+               rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Windows and, as one more language, some of them with their bytes shuffled."""
+    noise = rng.permutation(len(symbols))[:len(symbols) // languages]
+    return (np.concatenate([symbols, rng.permuted(symbols[noise], axis=1)]),
+            np.concatenate([labels, np.full(len(noise), languages)]))
+
+
+def learn_from_all(network: Network, labelled: DataFrame, counts: dict[str, int], rejects: bool) -> None:
+    """Train ``network`` further on every window with a letter of all ``labelled`` rows (``text, label, place``).
+
+    Rows are dealt by the hash ``place``, so each part has texts of all kinds however the table is
+    ordered.  Each part goes on from the same network; the mean of what they learned, weighed by
+    their windows, replaces it.
+    """
+    languages, total = sorted(counts), sum(counts.values())
+    weights = np.array([total / counts[x] / len(languages) for x in languages] + [1.0] * rejects)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mine, seen, rng = deepcopy(network), 0, np.random.default_rng(5)
+        for batch in batches:
+            data, offsets = arrays.flat_texts(batch.column(0))
+            label = np.searchsorted(languages, batch.column(1).to_pylist())
+            starts, owner = windows(offsets)
+            for begin in range(0, len(owner), WINDOWS):
+                texts = owner[begin:begin + WINDOWS]
+                symbols = window_symbols(data, starts[begin:begin + WINDOWS], offsets[texts + 1])
+                some = symbols.any(1)
+                symbols, labels = symbols[some], label[texts[some]]
+                seen += len(symbols)
+                if rejects:
+                    symbols, labels = with_noise(symbols, labels, len(languages), rng)
+                mine.train(symbols, labels, epochs=1, weights=weights)
+        if seen:
+            learned = mine.learned().astype(np.float64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(learned))), pa.array(learned * seen),
+                                              pa.array(np.full(len(learned), seen))], ["number", "value", "seen"])
+
+    parts = labelled.repartition(-(-total // TOGETHER), "place").sortWithinPartitions("place", "text", "label")
+    found = parts.select("text", "label").mapInArrow(learn, "number long, value double, seen long").groupBy("number").agg(
+        (F.sum("value") / F.sum("seen")).alias("value")).toPandas().sort_values("number")
+    if len(found):
+        network.take(found["value"].to_numpy())
+
+
+def greatest_doubt(network: Network, texts: DataFrame) -> tuple[float, int]:
+    """How probable it seems at most that one of the proper ``texts`` is of no language, and their number."""
+    def doubts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(network.chances(batch.column(0))[0][:, -1])], ["doubt"])
+
+    found = texts.select("text").mapInArrow(doubts, "doubt double").agg(F.max("doubt"), F.count("*")).first()
+    return found[0] or 0.0, found[1]
+
+
 def train_network(texts: DataFrame, sample: int = SAMPLE, key: str = "doc_id", text: str = "text",
-                  label: str = "lang", per_text: int = 3, rejects: bool = False) -> Network:
-    """A network fitted on about ``sample`` of the labelled rows, drawn by a hash of ``key``.
+                  label: str = "lang", per_text: int = 3, rejects: bool = False, short: int = SHORT) -> Network:
+    """A network fitted on all labelled rows.
 
-    Each language has the same part of them, or all its rows if it has fewer, so none is left out.
-    At most ``per_text`` random windows of a text are learned from, those of over 20 letters; only a
-    language that has no such window is learned from shorter ones.  Rows with a null text, label or
-    key are not learned from.  Without any labelled row the network knows no language and every
-    prediction is undetermined.
+    The first steps are taken on about ``sample`` of them, drawn by a hash: the same part of each
+    language, or all its rows if it has fewer, with at most ``per_text`` random windows of a text.
+    From there the network learns from every window of every labelled text.  Rows with a null text,
+    label or key are not learned from.  Without any labelled row the network knows no language and
+    every prediction is undetermined.
 
     With ``rejects`` the network also learns what is no language, from windows whose bytes are
-    shuffled, and predicts ``und`` for such texts.  A fifth of the drawn rows are held out to see how
-    much doubt a proper text can raise; only greater doubt rejects one.  With fewer than ``HELD_OUT``
-    of them nothing is rejected.
+    shuffled, and predicts ``und`` for such texts.  A fifth of the rows are held out to see how much
+    doubt a proper text of ``short`` characters or more can raise; only greater doubt rejects one.
+    With fewer than ``HELD_OUT`` of them nothing is rejected.
     """
     labelled = texts.where(F.col(text).isNotNull() & F.col(label).isNotNull() & F.col(key).isNotNull())
-    labelled = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label"))
-    counts = labelled.groupBy("label").count().collect()  # one row for each language
-    part = max(sample // max(len(counts), 1), LEAST)
+    labelled = labelled.select(F.col(text).alias("text"), F.col(label).alias("label"),
+                               F.xxhash64(key, text).alias("place"), (F.pmod(F.hash(key, text), F.lit(5)) == 0).alias("fifth"))
+    counts = {x["label"]: x["count"] for x in labelled.groupBy("label").count().collect()}  # one row for each language
+    languages = sorted(counts)
+    network = Network(languages + [UNDETERMINED] * (rejects and len(languages) > 0))
+    if not languages:
+        return network
+    learned = labelled.where(~F.col("fifth")) if rejects else labelled
+    part = max(sample // len(counts), LEAST)
     shares = texts.sparkSession.createDataFrame(
-        [(x["label"], max(1, x["count"] // part)) for x in counts], "label string, share long")
-    drawn = labelled.join(F.broadcast(shares), "label").where(F.pmod(F.xxhash64("key"), "share") == 0).select(
+        [(x, max(1, count // part)) for x, count in counts.items()], "label string, share long")
+    drawn = learned.join(F.broadcast(shares), "label").where(F.pmod("place", "share") == 0).select(
         "text", "label").toPandas().sort_values(["label", "text"])
-    languages = sorted(drawn["label"].unique())
-    held_out = drawn[::5]
+    first_steps(network, drawn, languages, per_text, rejects)
+    learn_from_all(network, learned, counts, rejects)
     if rejects:
-        drawn = drawn.drop(held_out.index)
-    network = Network(languages + [UNDETERMINED] * (rejects and len(drawn) > 0))
-    data, offsets = arrays.flat_texts(pa.array(drawn["text"], pa.string()))
-    starts, owner = windows(offsets)
-    if len(owner):
-        symbols = np.concatenate([window_symbols(data, starts[k:k + BATCH], offsets[owner[k:k + BATCH] + 1])
-                                  for k in range(0, len(owner), BATCH)])
-        letters = (symbols > 0).sum(1)
-        labels = np.searchsorted(languages, drawn["label"].to_numpy())[owner]
-        long = letters > 20
-        other = ~np.isin(labels, labels[long]) & (letters > 0)
-        rng = np.random.default_rng(3)
-        order = rng.permutation(np.flatnonzero(long | other))
-        rank = np.empty(len(order), np.int64)  # of each window among those of its text
-        by_text = np.argsort(owner[order], kind="stable")
-        sizes = np.bincount(owner[order])
-        rank[by_text] = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        order = order[rank < per_text]
-        symbols, labels = symbols[order], labels[order]
-        if rejects:
-            noise = rng.permutation(len(symbols))[:len(symbols) // len(languages)]
-            symbols = np.concatenate([symbols, rng.permuted(symbols[noise], axis=1)])
-            labels = np.concatenate([labels, np.full(len(noise), len(languages))])
-        if len(order):
-            network.train(symbols, labels)
-    if rejects and len(drawn):
-        doubts = network.chances(pa.array(held_out["text"], pa.string()))[0][:, -1]
-        network.doubt = float(doubts.max()) if len(held_out) >= HELD_OUT else 1.0
+        doubt, held_out = greatest_doubt(network, labelled.where(F.col("fifth") & (F.char_length("text") >= short)))
+        network.doubt = doubt if held_out >= HELD_OUT else 1.0
     return network
 
 
@@ -248,7 +332,7 @@ def identified(texts: DataFrame, short: int = SHORT) -> DataFrame:
     and stay if they have a letter, as do all with a letter where no row has a label.  Repeated rows
     are judged alike; an empty table stays empty.
     """
-    network = train_network(texts, rejects=True)
+    network = train_network(texts, rejects=True, short=short)
     lettered = F.col("text").rlike(r"\p{L}")
     if not network.languages:
         return texts.where(lettered)
