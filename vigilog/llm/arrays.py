@@ -17,9 +17,9 @@ import pyarrow as pa
 _STEP = 0xD1342543DE82EF95
 _BACK = pow(_STEP, -1, 1 << 64)
 #: Bytes hashed at a time; bounds the eight-byte work arrays.
-HASH_BLOCK = 1 << 21
+HASH_BLOCK = 1 << 19
 #: Bytes of text that operators scan at a time.
-TEXT_BLOCK = 1 << 22
+TEXT_BLOCK = 1 << 20
 
 
 def flat_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
